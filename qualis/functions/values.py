@@ -104,6 +104,8 @@ def spread(df):
     tasks than there are cores (e.g. one large row group), so CPU-heavy rule
     evaluation and expansion run in parallel. Inputs that already have enough
     partitions, as at scale, are returned unchanged."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

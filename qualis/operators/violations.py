@@ -56,7 +56,13 @@ def invalid_values(scoped: DataFrame, use_case: UseCase) -> DataFrame:
         return scoped.sparkSession.createDataFrame(
             [], "table string, column string, validityRule string, value string, count bigint, rule int"
         )
-    return invalid_counts(scoped, rules).selectExpr(
+    return label_counts(invalid_counts(scoped, rules), use_case)
+
+
+def label_counts(counts: DataFrame, use_case: UseCase) -> DataFrame:
+    """Adds the table, column and rule text to (rule index, value, count) rows."""
+    rules = use_case.rules
+    return counts.selectExpr(
         f"{sql_str(use_case.table_name)} AS table",
         f"{sql_case(RULE, {r.index: sql_str(r.column) for r in rules})} AS column",
         f"{sql_case(RULE, {r.index: sql_str(r.expression) for r in rules})} AS validityRule",

@@ -383,3 +383,20 @@ def column_profile_by_group(spark: SparkSession, root: str, table: str = "contac
     return p.select(
         F.col("b0").alias(by), "column", "null_count", "distinct_count", "data_type", "min", "max"
     )
+
+
+# --- Landed CSV files
+
+
+def landed_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Header of every landed file, column by column (from the landed-lines table)."""
+    from qualis.sources import landing
+
+    return landing.landed_schemas(Domain(spark, root, tables=()).table("landed_files"))
+
+
+def header_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct headers of the landed files with their file and record counts."""
+    from qualis.sources import landing
+
+    return landing.header_groups(Domain(spark, root, tables=()).table("landed_files"))

@@ -144,3 +144,30 @@ def load_use_case(sources: DataFrame, rules: DataFrame, name: str) -> UseCase:
     if name not in cases:
         raise ValueError(f"use case {name!r} is not in the sources config")
     return cases[name]
+
+
+# Reference SQL (DuckDB dialect) for the config readers, used as a test of them.
+SOURCE_CONFIG_SQL = """
+SELECT use_case, sql_statement, table_name, database_name,
+       CASE WHEN trim(where_clause, ' ') = '' THEN NULL ELSE where_clause END AS where_clause
+FROM source_configs
+"""
+
+RULE_CONFIG_SQL = """
+SELECT use_case, id, "columnName", "checkUniqueness", "validityRule", "validityRuleDescription"
+FROM field_rules
+"""
+
+CHECKED_COLUMNS_SQL = """
+SELECT DISTINCT use_case, "columnName" FROM field_rules WHERE "columnName" IS NOT NULL
+"""
+
+UNIQUENESS_COLUMNS_SQL = """
+SELECT DISTINCT use_case, "columnName" FROM field_rules
+WHERE "columnName" IS NOT NULL AND trim("checkUniqueness", ' ') = '1'
+"""
+
+ACTIVE_RULES_SQL = """
+SELECT use_case, id, "columnName", "checkUniqueness", "validityRule", "validityRuleDescription"
+FROM field_rules WHERE trim("validityRule", ' ') <> ''
+"""
