@@ -13,6 +13,8 @@ table, so they cost no Spark job and no data is read. Reasons:
 
 from __future__ import annotations
 
+import contextlib
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -44,17 +46,35 @@ class ConfigError(ValueError):
         super().__init__("config rows cannot be measured:\n" + "\n".join(lines))
 
 
+# PySpark logs every analysis error it raises; validation expects them.
+_QUIET_LOGGERS = ("SQLQueryContextLogger", "DataFrameQueryContextLogger")
+
+
+@contextlib.contextmanager
+def _expected_errors():
+    loggers = [logging.getLogger(n) for n in _QUIET_LOGGERS]
+    levels = [lg.level for lg in loggers]
+    for lg in loggers:
+        lg.setLevel(logging.CRITICAL + 1)
+    try:
+        yield
+    finally:
+        for lg, level in zip(loggers, levels):
+            lg.setLevel(level)
+
+
 def evaluates_as_predicate(df: DataFrame, expression: str) -> bool:
     """TRUE if ``expression`` analyses on ``df`` as a row-level boolean."""
-    try:
-        e = F.expr(expression)
-        kind = df.select(e).schema.fields[0].dataType
-        if not isinstance(kind, T.BooleanType):
+    with _expected_errors():
+        try:
+            e = F.expr(expression)
+            kind = df.select(e).schema.fields[0].dataType
+            if not isinstance(kind, T.BooleanType):
+                return False
+            df.where(e).schema
+            return True
+        except PySparkException:
             return False
-        df.where(e).schema
-        return True
-    except PySparkException:
-        return False
 
 
 def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame, table: DataFrame | None) -> list[Problem]:

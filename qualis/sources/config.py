@@ -23,9 +23,13 @@ RULE_FIELDS = ("id", "columnName", "checkUniqueness", "validityRule", "validityR
 ORDER = "_config_order"
 
 
+SOURCE_SCHEMA = "use_case string, " + ", ".join(f"{f} string" for f in SOURCE_FIELDS)
+RULE_SCHEMA = "use_case string, " + ", ".join(f"{f} string" for f in RULE_FIELDS)
+
+
 def read_source_configs(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sources config with a ``use_case`` column, in file order."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(SOURCE_SCHEMA).parquet(path)
     order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df.select(
         *[F.col(c).cast("string").alias(c) for c in ("use_case", *SOURCE_FIELDS)], order.alias(ORDER)
@@ -34,7 +38,7 @@ def read_source_configs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_rule_configs(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet rules config with a ``use_case`` column, every field as text."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(RULE_SCHEMA).parquet(path)
     order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df.select(*[F.col(c).cast("string").alias(c) for c in ("use_case", *RULE_FIELDS)], order.alias(ORDER))
 
