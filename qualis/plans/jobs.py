@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import UseCase
-from qualis.operators import checks, metrics, profile, violations
-from qualis.operators.validation import measurable, problems_frame
+from qualis.operators import checks, integrity, metrics, profile, violations
+from qualis.operators.validation import ConfigError, measurable, problems_frame
 from qualis.plans import quality
 from qualis.session import new_work_dir
-from qualis.sinks.reports import write_csv
-from qualis.sources import config
+from qualis.sources import config, landing
 from qualis.sources.catalog import bind_tables, scoped_table, sql_source
 
 DATABASE = "crm"
@@ -321,8 +320,6 @@ def run_report_sink(
 
 def use_case_batch_run(spark: SparkSession, root: str, base: str | None = None, stamp: str | None = None) -> DataFrame:
     """Runs the quality job for every use case; a rejected one does not stop the others."""
-    from qualis.operators.validation import ConfigError
-
     d = Domain(spark, root)
     base = base or new_work_dir(spark, "runs")
     stamp = stamp or quality.run_stamp()
@@ -390,13 +387,29 @@ def column_profile_by_group(spark: SparkSession, root: str, table: str = "contac
 
 def landed_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Header of every landed file, column by column (from the landed-lines table)."""
-    from qualis.sources import landing
-
     return landing.landed_schemas(Domain(spark, root, tables=()).table("landed_files"))
 
 
 def header_groups(spark: SparkSession, root: str) -> DataFrame:
     """Distinct headers of the landed files with their file and record counts."""
-    from qualis.sources import landing
-
     return landing.header_groups(Domain(spark, root, tables=()).table("landed_files"))
+
+
+# --- Integrity
+
+
+def orphan_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Claims whose contact is missing (NULL key) or unknown to contacts."""
+    d = Domain(spark, root, tables=())
+    return integrity.orphans(d.table("claims"), d.table("contacts"), "contact_id", keep=["claim_id"])
+
+
+def key_conflicts(spark: SparkSession, root: str, table: str = "contacts", key: str = "contact_id") -> DataFrame:
+    """Per column of contacts: contact ids whose versions disagree."""
+    return integrity.key_conflicts(Domain(spark, root, tables=()).table(table), key)
+
+
+def repeated_rows(spark: SparkSession, root: str, tables=DOMAIN_TABLES) -> DataFrame:
+    """Exact whole-row repeats in every table of the domain."""
+    d = Domain(spark, root, tables=())
+    return _union([integrity.repeated_rows(d.table(t), t) for t in tables])

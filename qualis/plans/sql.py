@@ -6,6 +6,7 @@ table names; the tests compare every job with its statement.
 
 from __future__ import annotations
 
+from qualis.operators.integrity import ORPHAN_CLAIMS_SQL
 from qualis.operators.profile import NULL_COUNT_SQL, NUMERIC_RANGE_SQL
 from qualis.sources.config import (
     ACTIVE_RULES_SQL,
@@ -27,4 +28,5 @@ def oracle_queries() -> dict[str, str]:
         "header_groups": HEADER_GROUPS_SQL,
         "null_count": NULL_COUNT_SQL,
         "numeric_range": NUMERIC_RANGE_SQL,
+        "orphan_claims": ORPHAN_CLAIMS_SQL,
     }

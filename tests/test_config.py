@@ -33,6 +33,7 @@ def test_jobs_match_reference_sql(spark, name, sf):
         "header_groups": jobs.header_groups,
         "null_count": jobs.null_count,
         "numeric_range": jobs.numeric_range,
+        "orphan_claims": jobs.orphan_claims,
     }[name]
     got = rows_of(job(spark, tables(sf)))
     expected = sorted((tuple(r) for r in duck(sf).execute(oracle_queries()[name]).fetchall()), key=repr)
