@@ -89,7 +89,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _per_case(d: Domain, names, build) -> DataFrame:
+def _per_case(names, build) -> DataFrame:
     return _union([build(n).select(F.lit(n).alias("use_case"), "*") for n in names])
 
 
@@ -191,29 +191,29 @@ def completeness_by_month(spark: SparkSession, root: str, use_case: str = "CONTA
 
 def completeness(spark: SparkSession, root: str) -> DataFrame:
     d = Domain(spark, root)
-    return _per_case(d, d.measurable_cases(), lambda n: metrics.completeness(d.dataset(n), d.use_case(n)))
+    return _per_case(d.measurable_cases(), lambda n: metrics.completeness(d.dataset(n), d.use_case(n)))
 
 
 def uniqueness(spark: SparkSession, root: str) -> DataFrame:
     d = Domain(spark, root)
-    return _per_case(d, d.measurable_cases(), lambda n: metrics.uniqueness(d.dataset(n), d.use_case(n)))
+    return _per_case(d.measurable_cases(), lambda n: metrics.uniqueness(d.dataset(n), d.use_case(n)))
 
 
 def distinctness(spark: SparkSession, root: str) -> DataFrame:
     d = Domain(spark, root)
-    return _per_case(d, d.measurable_cases(), lambda n: metrics.distinctness(d.dataset(n), d.use_case(n)))
+    return _per_case(d.measurable_cases(), lambda n: metrics.distinctness(d.dataset(n), d.use_case(n)))
 
 
 def validity(spark: SparkSession, root: str) -> DataFrame:
     d = Domain(spark, root)
     return _per_case(
-        d, d.measurable_cases(), lambda n: metrics.validity(d.dataset(n), d.use_case(n)).drop("validityRuleDescription")
+        d.measurable_cases(), lambda n: metrics.validity(d.dataset(n), d.use_case(n)).drop("validityRuleDescription")
     )
 
 
 def duplicate_values(spark: SparkSession, root: str) -> DataFrame:
     d = Domain(spark, root)
-    return _per_case(d, d.measurable_cases(), lambda n: metrics.duplicate_values(d.dataset(n), d.use_case(n)))
+    return _per_case(d.measurable_cases(), lambda n: metrics.duplicate_values(d.dataset(n), d.use_case(n)))
 
 
 def check_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +250,6 @@ def invalid_values_described(spark: SparkSession, root: str, use_case: str = "CO
 def stack_violations(spark: SparkSession, root: str, use_cases=("CONTACT", "CONTACT_WEB", "CLAIMS")) -> DataFrame:
     d = Domain(spark, root)
     return _per_case(
-        d,
         list(use_cases),
         lambda n: violations.invalid_values(d.scoped(n), d.use_case(n)).select(*violations.INVALID_COLUMNS),
     )
