@@ -306,15 +306,8 @@ def run_report_sink(
     """Writes the three reports into a stamped folder; returns records written per report."""
     d = Domain(spark, root)
     base = base or new_work_dir(spark, "runs")
-    res = quality.quality_run(spark, d.use_case(use_case), base, stamp)
-    return _union(
-        [
-            spark.read.option("header", "true").csv(f"{res.folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), "rows"
-            )
-            for name in quality.REPORTS
-        ]
-    )
+    counts = quality.quality_run(spark, d.use_case(use_case), base, stamp).row_counts()
+    return spark.createDataFrame([(name, counts[name]) for name in quality.REPORTS], "report string, rows bigint")
 
 
 def use_case_batch_run(spark: SparkSession, root: str, base: str | None = None, stamp: str | None = None) -> DataFrame:

@@ -17,12 +17,11 @@ import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qualis.functions.rules import UseCase
 from qualis.operators import metrics, violations
 from qualis.operators.validation import ConfigError, Problem, validate
-from qualis.session import shared_dir
+from qualis.session import checkpointed, shared_dir
 from qualis.sinks.reports import write_csv
 from qualis.sources.catalog import scoped_table, sql_source
 
@@ -95,8 +94,8 @@ def quality_run(
     shared_dir(spark)
     folder = run_folder(base, use_case.name, stamp)
     reports = quality_reports(spark, use_case, k)
-    summary = reports.summary.checkpoint()
-    counted = reports.invalid.checkpoint()
+    summary = checkpointed(reports.summary)
+    counted = checkpointed(reports.invalid)
     full = violations.described(counted, use_case)
     top = violations.described(violations.top_values(counted, k), use_case)
     write_csv(summary, f"{folder}/summary", single_file=True)

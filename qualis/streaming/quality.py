@@ -28,6 +28,7 @@ from qualis.functions.rules import UseCase
 from qualis.functions.values import col
 from qualis.operators import metrics, profile, violations
 from qualis.operators.tally import Tally, slot_stats, tally
+from qualis.session import checkpointed
 
 
 def _start(agg: DataFrame, on_batch, checkpoint: str, available_now: bool, mode: str = "complete") -> StreamingQuery:
@@ -60,7 +61,7 @@ def invalid_values_stream(
     counts = violations.invalid_counts(scoped, use_case.rules)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        labelled = violations.label_counts(batch, use_case).checkpoint()
+        labelled = checkpointed(violations.label_counts(batch, use_case))
         labelled.select(*violations.INVALID_COLUMNS).write.mode("overwrite").parquet(f"{out}/full")
         violations.top_values(labelled, k).select(*violations.INVALID_COLUMNS).write.mode("overwrite").parquet(f"{out}/top")
 
