@@ -179,6 +179,24 @@ def quality_summary_by_source(spark: SparkSession, root: str, use_case: str = "C
     )
 
 
+# Reference SQL (DuckDB dialect) for completeness_by_month over all of contacts:
+# every column as text, unpivoted with NULLs kept, restricted to the columns
+# the CONTACT rules configure.
+COMPLETENESS_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', extracted_at) AS DATE) AS "month", COLUMNS(*)::VARCHAR FROM contacts
+), cells AS (
+  SELECT * FROM m UNPIVOT INCLUDE NULLS (val FOR "column" IN (COLUMNS(* EXCLUDE ("month"))))
+), configured AS (
+  SELECT DISTINCT "columnName" AS "column" FROM field_rules WHERE use_case = 'CONTACT' AND "columnName" IS NOT NULL
+)
+SELECT "month", "column", count(*) AS total_count, count(*) FILTER (WHERE val IS NULL) AS missing,
+       (count(*) - count(*) FILTER (WHERE val IS NULL)) / count(*) AS complete_pct
+FROM cells JOIN configured USING ("column")
+GROUP BY "month", "column"
+"""
+
+
 def completeness_by_month(spark: SparkSession, root: str, use_case: str = "CONTACT", at: str = "extracted_at") -> DataFrame:
     d = Domain(spark, root)
     month = F.trunc(F.col(at), "month").cast("date")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from qualis.operators.integrity import ORPHAN_CLAIMS_SQL
 from qualis.operators.profile import NULL_COUNT_SQL, NUMERIC_RANGE_SQL
+from qualis.plans.jobs import COMPLETENESS_BY_MONTH_SQL
 from qualis.sources.config import (
     ACTIVE_RULES_SQL,
     CHECKED_COLUMNS_SQL,
@@ -29,4 +30,5 @@ def oracle_queries() -> dict[str, str]:
         "null_count": NULL_COUNT_SQL,
         "numeric_range": NUMERIC_RANGE_SQL,
         "orphan_claims": ORPHAN_CLAIMS_SQL,
+        "completeness_by_month": COMPLETENESS_BY_MONTH_SQL,
     }

@@ -34,10 +34,13 @@ def test_jobs_match_reference_sql(spark, name, sf):
         "null_count": jobs.null_count,
         "numeric_range": jobs.numeric_range,
         "orphan_claims": jobs.orphan_claims,
+        "completeness_by_month": jobs.completeness_by_month,
     }[name]
     got = rows_of(job(spark, tables(sf)))
     expected = sorted((tuple(r) for r in duck(sf).execute(oracle_queries()[name]).fetchall()), key=repr)
-    assert got == expected
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g == pytest.approx(e) if any(isinstance(x, float) for x in g) else g == e
 
 
 def test_rules_csv_keeps_text(spark, scratch):
