@@ -77,6 +77,40 @@ def evaluates_as_predicate(df: DataFrame, expression: str) -> bool:
             return False
 
 
+def all_predicates(df: DataFrame, expressions: list[str]) -> bool:
+    """TRUE if every expression analyses on ``df`` as a row-level boolean,
+    checked with one select and one filter over all of them."""
+    if not expressions:
+        return True
+    with _expected_errors():
+        try:
+            kinds = df.select(*[F.expr(e) for e in expressions]).schema.fields
+            if not all(isinstance(k.dataType, T.BooleanType) for k in kinds):
+                return False
+            df.where(F.expr(" AND ".join(f"coalesce(({e}), true)" for e in expressions))).schema
+            return True
+        except PySparkException:
+            return False
+
+
+class _Checker:
+    """Answers "does this rule analyse on this frame?", one combined check first."""
+
+    def __init__(self, df: DataFrame | None, expressions: list[str]):
+        self.df = df
+        self.all_ok = df is not None and all_predicates(df, expressions)
+        self.cache: dict[str, bool] = {}
+
+    def __call__(self, expression: str) -> bool:
+        if self.df is None:
+            return False
+        if self.all_ok:
+            return True
+        if expression not in self.cache:
+            self.cache[expression] = evaluates_as_predicate(self.df, expression)
+        return self.cache[expression]
+
+
 def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame, table: DataFrame | None) -> list[Problem]:
     """All problems of the use case's rule rows; identical rows are reported once.
 
@@ -85,6 +119,9 @@ def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame, table:
     """
     m_cols = {c.lower() for c in dataset.columns}
     s_cols = {c.lower() for c in table.columns} if table is not None else set()
+    texts = list(dict.fromkeys(r.validity_rule for r in use_case.rows if r.has_rule))
+    on_dataset = _Checker(dataset, texts)
+    on_table = _Checker(table, texts)
     seen: set[tuple] = set()
     problems: list[Problem] = []
     for r in use_case.rows:
@@ -102,13 +139,9 @@ def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame, table:
         elif r.column_name.lower() not in m_cols:
             add("unknown_column")
         if r.has_rule:
-            if not evaluates_as_predicate(dataset, r.validity_rule):
+            if not on_dataset(r.validity_rule):
                 add("bad_rule")
-            elif (
-                table is None
-                or not evaluates_as_predicate(table, r.validity_rule)
-                or (named and r.column_name.lower() not in s_cols)
-            ):
+            elif not on_table(r.validity_rule) or (named and r.column_name.lower() not in s_cols):
                 add("bad_scope")
     return problems
 
