@@ -75,21 +75,6 @@ def cell(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def literal_case(key: Column, mapping: dict, otherwise=None) -> Column:
-    """CASE key WHEN k THEN v ... over a small literal mapping."""
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(key == F.lit(k), F.lit(v)) if expr is None else expr.when(key == F.lit(k), F.lit(v))
-    if expr is None:
-        return F.lit(otherwise)
-    return expr.otherwise(F.lit(otherwise))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as a double, NULL when either part is NULL or den is 0."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def value_text_sql(name: str, dtype: T.DataType) -> str:
     """SQL form of ``value_text`` for a column reference ``name``."""
     if is_float(dtype):
