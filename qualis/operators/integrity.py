@@ -58,7 +58,7 @@ def repeated_rows(df: DataFrame, source_name: str | None = None) -> DataFrame:
     ).select(F.lit(source_name).cast("string").alias("source_name"), "*")
 
 
-# Reference SQL (DuckDB dialect) for the orphan check of claims against contacts.
+# Expected-result SQL (DuckDB dialect) for the orphan check of claims against contacts.
 ORPHAN_CLAIMS_SQL = """
 SELECT claim_id, contact_id, 'no_parent_key' AS reason FROM claims WHERE contact_id IS NULL
 UNION ALL

@@ -179,7 +179,7 @@ def quality_summary_by_source(spark: SparkSession, root: str, use_case: str = "C
     )
 
 
-# Reference SQL (DuckDB dialect) for completeness_by_month over all of contacts:
+# Expected-result SQL (DuckDB dialect) for completeness_by_month over all of contacts:
 # every column as text, unpivoted with NULLs kept, restricted to the columns
 # the CONTACT rules configure.
 COMPLETENESS_BY_MONTH_SQL = """

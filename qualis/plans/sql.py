@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result plain SQL states, by query name.
+"""Expected-result SQL of the queries whose result plain SQL states, by query name.
 
 Each statement runs in DuckDB over the tables registered as views under their
 table names; the tests compare every job with its statement.

@@ -150,7 +150,7 @@ def load_use_case(sources: DataFrame, rules: DataFrame, name: str) -> UseCase:
     return cases[name]
 
 
-# Reference SQL (DuckDB dialect) for the config readers, used as a test of them.
+# Expected-result SQL (DuckDB dialect) for the config readers, used as a test of them.
 SOURCE_CONFIG_SQL = """
 SELECT use_case, sql_statement, table_name, database_name,
        CASE WHEN trim(where_clause, ' ') = '' THEN NULL ELSE where_clause END AS where_clause

@@ -23,7 +23,7 @@ def rows_of(df):
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_jobs_match_reference_sql(spark, name, sf):
+def test_jobs_match_duckdb_sql(spark, name, sf):
     job = {
         "source_config": jobs.source_config,
         "rule_config": jobs.rule_config,
