@@ -23,6 +23,13 @@ RULE_FIELDS = ("id", "columnName", "checkUniqueness", "validityRule", "validityR
 ORDER = "_config_order"
 
 
+def _order(path, block, position):
+    """File order of a config row: file, split start, position in the split."""
+    return F.struct(
+        path.cast("string").alias("path"), block.cast("long").alias("block"), position.cast("long").alias("pos")
+    )
+
+
 SOURCE_SCHEMA = "use_case string, " + ", ".join(f"{f} string" for f in SOURCE_FIELDS)
 RULE_SCHEMA = "use_case string, " + ", ".join(f"{f} string" for f in RULE_FIELDS)
 
@@ -30,7 +37,7 @@ RULE_SCHEMA = "use_case string, " + ", ".join(f"{f} string" for f in RULE_FIELDS
 def read_source_configs(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet sources config with a ``use_case`` column, in file order."""
     df = spark.read.schema(SOURCE_SCHEMA).parquet(path)
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    order = _order(F.col("_metadata.file_path"), F.lit(0), F.col("_metadata.row_index"))
     return df.select(
         *[F.col(c).cast("string").alias(c) for c in ("use_case", *SOURCE_FIELDS)], order.alias(ORDER)
     )
@@ -39,7 +46,7 @@ def read_source_configs(spark: SparkSession, path: str) -> DataFrame:
 def read_rule_configs(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet rules config with a ``use_case`` column, every field as text."""
     df = spark.read.schema(RULE_SCHEMA).parquet(path)
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    order = _order(F.col("_metadata.file_path"), F.lit(0), F.col("_metadata.row_index"))
     return df.select(*[F.col(c).cast("string").alias(c) for c in ("use_case", *RULE_FIELDS)], order.alias(ORDER))
 
 
@@ -52,9 +59,7 @@ def _read_csv(spark: SparkSession, path: str, sep: str, use_case: str, fields) -
         .option("inferSchema", "false")
         .csv(path)
     )
-    order = F.struct(
-        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    )
+    order = _order(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     return df.select(
         F.lit(use_case).alias("use_case"),
         *[(F.col(f) if f in df.columns else F.lit(None)).cast("string").alias(f) for f in fields],
@@ -75,7 +80,7 @@ def read_rules_csv(spark: SparkSession, path: str, use_case: str) -> DataFrame:
 def _ordered(df: DataFrame) -> DataFrame:
     if ORDER in df.columns:
         return df
-    return df.withColumn(ORDER, F.struct(F.monotonically_increasing_id()))
+    return df.withColumn(ORDER, _order(F.lit(""), F.lit(0), F.monotonically_increasing_id()))
 
 
 def source_config(sources: DataFrame) -> DataFrame:
@@ -119,15 +124,25 @@ def active_rules(rules: DataFrame) -> DataFrame:
 def load_use_cases(sources: DataFrame, rules: DataFrame) -> dict[str, UseCase]:
     """Collects the whole config once (it is small by nature) and resolves
     every use case: its first sources row in file order and its rule rows."""
-    src = _ordered(sources).select("use_case", *SOURCE_FIELDS, ORDER).collect()
+    slots = [f"f{i}" for i in range(len(RULE_FIELDS))]
+
+    def tagged(df, kind, fields):
+        values = [F.col(f) for f in fields] + [F.lit(None).cast("string")] * (len(slots) - len(fields))
+        return _ordered(df).select(
+            F.lit(kind).alias("_kind"), "use_case", *[v.alias(n) for v, n in zip(values, slots)], F.col(ORDER).alias("_order")
+        )
+
+    both = tagged(sources, "source", SOURCE_FIELDS).unionByName(tagged(rules, "rule", RULE_FIELDS))
+    collected = both.collect()
+    src = [r for r in collected if r["_kind"] == "source"]
     if not src:
         raise ValueError("the sources config has no rows")
-    first: dict[str, object] = {}
-    for row in sorted(src, key=lambda r: tuple(r[ORDER])):
-        first.setdefault(row["use_case"], row)
+    first: dict[str, dict] = {}
+    for row in sorted(src, key=lambda r: tuple(r["_order"])):
+        first.setdefault(row["use_case"], dict(zip(SOURCE_FIELDS, [row[n] for n in slots])))
     by_case: dict[str, list[RuleRow]] = {}
-    for row in sorted(_ordered(rules).select("use_case", *RULE_FIELDS, ORDER).collect(), key=lambda r: tuple(r[ORDER])):
-        by_case.setdefault(row["use_case"], []).append(RuleRow(*[row[f] for f in RULE_FIELDS]))
+    for row in sorted((r for r in collected if r["_kind"] == "rule"), key=lambda r: tuple(r["_order"])):
+        by_case.setdefault(row["use_case"], []).append(RuleRow(*[row[n] for n in slots]))
     out = {}
     for name, s in first.items():
         where = s["where_clause"]

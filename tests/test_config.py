@@ -89,3 +89,13 @@ def test_validation_flags_non_boolean_and_aggregate(spark):
     edge = spark.createDataFrame(EDGE_ROWS, EDGE_SCHEMA)
     uc = edge_use_case((RuleRow("1", "age", "0", "age + 1", "n"), RuleRow("2", "age", "0", "count(*) > 0", "agg")))
     assert [p.reason for p in validate(spark, uc, edge, edge)] == ["bad_rule", "bad_rule"]
+
+
+def test_first_sources_row_in_file_order(spark, scratch):
+    rows = [("X", f"SELECT {i}", f"t{i}", "crm", None) for i in range(12)]
+    spark.createDataFrame(rows, config.SOURCE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/sources")
+    spark.createDataFrame([("X", "1", "a", "1", None, None)], config.RULE_SCHEMA).write.parquet(f"{scratch}/rules")
+    src = config.read_source_configs(spark, f"{scratch}/sources")
+    cases = config.load_use_cases(src, config.read_rule_configs(spark, f"{scratch}/rules"))
+    assert cases["X"].table_name == "t0"
+    assert config.source_config(src).collect()[0]["table_name"] == "t0"
