@@ -90,11 +90,13 @@ class Measured:
         return self.tally.by
 
 
-def measure(dataset: DataFrame, use_case: UseCase, by=None, batch: int = 32) -> Measured:
+def measure(dataset: DataFrame, use_case: UseCase, by=None, batch: int = 32, layout: str = "typed") -> Measured:
     """Tallies every configured column and rule of ``use_case`` in one scan."""
     columns = use_case.columns
     rules = use_case.rules
-    t = tally(dataset, [col(c) for c in columns], by=by, rules=[F.expr(r.expression) for r in rules], batch=batch)
+    t = tally(
+        dataset, [col(c) for c in columns], by=by, rules=[F.expr(r.expression) for r in rules], batch=batch, layout=layout
+    )
     return Measured(use_case, t, slot_stats(t, range_slots=[]), columns)
 
 

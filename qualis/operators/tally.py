@@ -1,21 +1,23 @@
 """Value tallies: one scan counts the values of many columns and rule outcomes.
 
-``tally`` expands each input row once per measured column with
-``groupingSets`` (one grouping set per column, plus one for the vector of
-rule outcomes) and counts rows per (set, value). Columns keep their native
-types, so equality is the engine's own: text compares exactly, 0.0 equals
--0.0, NaN equals NaN, and arrays and structs compare as whole values.
-Map-side partial aggregation collapses hot values before the shuffle, so a
-value that holds a third of the rows costs one row per task.
+``tally`` emits, for each input row, one entry per measured column (plus one
+for the vector of all rule outcomes) and counts rows per (column, value).
+Columns keep their native types, so equality is the engine's own: text
+compares exactly, 0.0 equals -0.0, NaN equals NaN, and arrays and structs
+compare as whole values. Map-side partial aggregation collapses hot values
+before the shuffle, so a value that holds a third of the rows costs one row
+per task.
+
+The default layout gives each entry one field per distinct value *type* (not
+per column), so the shuffled rows stay narrow however many columns are
+measured. The ``groupingSets`` layout (one grouping set per column, batched
+because a grouping id is a 64-bit mask) is kept as an alternative.
 
 ``slot_stats`` folds a tally into per-column statistics - rows, present
 and missing counts, distinct values, values seen once, numeric range and
 rule outcome counts - in two small aggregates whose size depends on the
 number of columns, not on the data.
 
-A grouping id is a 64-bit mask, so columns are tallied in batches (each batch
-one scan) when there are more than ``batch`` of them.
-
 Expressions are generated as SQL text: one parsed expression per output
 column keeps plan construction cheap however many columns are measured.
 """
@@ -85,15 +87,21 @@ def tally(
     by: list[Column] | None = None,
     rules: list[Column] | None = None,
     batch: int = 32,
+    layout: str = "typed",
 ) -> Tally:
     """Counts rows per value of each expression in ``values`` (and per vector
-    of ``rules`` outcomes), within groups of the ``by`` expressions."""
+    of ``rules`` outcomes), within groups of the ``by`` expressions.
+
+    ``layout="typed"`` (default) emits one struct per measured column with one
+    field per distinct value type, so shuffled rows are as wide as the number
+    of types, not of columns, and no column limit applies;
+    ``layout="sets"`` uses ``groupingSets`` in batches of ``batch`` columns."""
     by = list(by or [])
     rules = list(rules or [])
     by_names = [f"b{j}" for j in range(len(by))]
     if not values and not rules:
         raise ValueError("nothing to tally: no columns and no rules")
-    if len(by) + min(batch, max(len(values), 1)) + 1 > 64:
+    if layout == "sets" and len(by) + min(batch, max(len(values), 1)) + 1 > 64:
         raise ValueError("too many grouping columns for one pass; lower the batch size")
 
     base = spread(df).select(
@@ -112,6 +120,8 @@ def tally(
         fields = {f.name: f.dataType for f in base.schema.fields}
     n_values = len(values)
     outcome_slot = n_values if rules else None
+    if layout == "typed":
+        return _typed_tally(base, by_names, [fields[value_col(i)] for i in range(n_values)], fields.get(OUTCOMES), len(rules))
 
     chunks = [list(range(s, min(s + batch, n_values))) for s in range(0, n_values, batch)] or [[]]
     parts = []
@@ -145,6 +155,39 @@ def tally(
     return Tally(out, by_names, [fields[value_col(i)] for i in range(n_values)], len(rules))
 
 
+def _typed_tally(base: DataFrame, by_names: list[str], dtypes: list[T.DataType], outcome_type, n_rules: int) -> Tally:
+    """Tally with one value field per distinct type: each row emits one
+    ``(slot, k0..km)`` struct per column (only its type's field set) plus one
+    for the outcome vector; rows are counted per struct, then each slot's
+    value is projected back to ``v{slot}``."""
+    kinds: list[str] = []
+    for d in dtypes:
+        if d.simpleString() not in kinds:
+            kinds.append(d.simpleString())
+    field_of = {k: f"k{j}" for j, k in enumerate(kinds)}
+    typed = [(field_of[k], k) for k in kinds] + ([(OUTCOMES, outcome_type.simpleString())] if n_rules else [])
+
+    def entry(slot: int, source: str | None, target: str | None) -> str:
+        parts = [f"'{SLOT}', {slot}"]
+        for name, kind in typed:
+            parts.append(f"'{name}', {source if name == target else f'CAST(NULL AS {kind})'}")
+        return f"named_struct({', '.join(parts)})"
+
+    entries = [entry(i, value_col(i), field_of[d.simpleString()]) for i, d in enumerate(dtypes)]
+    if n_rules:
+        entries.append(entry(len(dtypes), OUTCOMES, OUTCOMES))
+    exploded = base.select(*by_names, F.expr(f"inline(array({', '.join(entries)}))"))
+    keys = [*by_names, SLOT, *[name for name, _ in typed]]
+    counted = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias(COUNT))
+    exprs = list(by_names) + [SLOT]
+    for i, d in enumerate(dtypes):
+        exprs.append(f"IF({SLOT} = {i}, {field_of[d.simpleString()]}, CAST(NULL AS {d.simpleString()})) AS {value_col(i)}")
+    if n_rules:
+        exprs.append(OUTCOMES)
+    exprs.append(COUNT)
+    return Tally(counted.selectExpr(*exprs), by_names, list(dtypes), n_rules)
+
+
 def _as_double_sql(name: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.BooleanType):
         return f"CAST(CAST({name} AS INT) AS DOUBLE)"

@@ -91,7 +91,9 @@ def test_wide_batches_match_single_pass(spark):
     cols = [f"c{i}" for i in range(70)]
     df = spark.range(50).select(*[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(cols)])
     uc = edge_use_case(tuple(RuleRow(str(i), c, "1", "", "") for i, c in enumerate(cols)))
-    narrow = metrics.quality_summary(metrics.measure(df, uc, batch=8)).collect()
+    typed = sorted(map(tuple, metrics.quality_summary(metrics.measure(df, uc)).collect()))
+    narrow = metrics.quality_summary(metrics.measure(df, uc, batch=8, layout="sets")).collect()
+    assert sorted(map(tuple, narrow)) == typed
     for r in narrow:
         i = int(r["column"][1:])
         assert r["distinct"] == min(50, i + 2)
