@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +30,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, cutting
     its lineage: later actions reuse the result, and a lost executor does not
-    force a recomputation."""
+    force a recomputation.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (a reliable checkpoint otherwise computes it a second time to write it)."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
