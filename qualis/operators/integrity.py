@@ -65,3 +65,18 @@ UNION ALL
 SELECT claim_id, contact_id, 'unknown_parent' AS reason FROM claims c
 WHERE contact_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM contacts k WHERE k.contact_id = c.contact_id)
 """
+
+
+# Lag bands of arrival after the last update, in days: (label, lower bound inclusive).
+LAG_BANDS = (("same day", 0), ("within a week", 1), ("within a month", 7), ("within a quarter", 30), ("later", 90))
+
+
+def arrival_lag(df: DataFrame, updated: str, extracted: str) -> DataFrame:
+    """Per extract month: rows, and rows by days between update and extract in
+    bands; updates after the extract and missing update times are counted apart."""
+    lag = F.datediff(F.to_date(col(extracted)), F.to_date(col(updated)))
+    band = F.when(col(updated).isNull(), "no update time").when(lag < 0, "updated after extract")
+    for label, low in reversed(LAG_BANDS):
+        band = band.when(lag >= low, label)
+    month = F.trunc(col(extracted), "month").cast("date")
+    return df.groupBy(month.alias("month"), band.alias("lag")).agg(F.count(F.lit(1)).alias("rows"))

@@ -285,3 +285,22 @@ def completeness_by_period(dataset: DataFrame, columns: list[str], period) -> Da
     return with_spec(stats, spec, "column:string,i:int", keep=["period", "N", "nn"]).selectExpr(
         "period", "column", "N AS total_count", "N - nn[i] AS missing", f"{ratio('nn[i]', 'N')} AS complete_pct"
     )
+
+
+def validity_by_period(dataset: DataFrame, use_case: UseCase, period) -> DataFrame:
+    """Per period and rule: rows, rows where the rule is TRUE and FALSE, share."""
+    rules = use_case.rules
+    if not rules:
+        return dataset.sparkSession.createDataFrame(
+            [], "period date, column string, validityRule string, total_count bigint, valid_count bigint, failed_count bigint, valid_pct double"
+        )
+    v = "array(" + ", ".join(f"count_if({r.expression})" for r in rules) + ")"
+    f = "array(" + ", ".join(f"count_if(NOT ({r.expression}))" for r in rules) + ")"
+    stats = spread(dataset).groupBy(period.alias("period")).agg(
+        F.count(F.lit(1)).alias("N"), F.expr(v).alias("v"), F.expr(f).alias("f")
+    )
+    spec = [{"column": r.column, "validityRule": r.expression, "i": j} for j, r in enumerate(rules)]
+    return with_spec(stats, spec, "column:string,validityRule:string,i:int", keep=["period", "N", "v", "f"]).selectExpr(
+        "period", "column", "validityRule", "N AS total_count", "v[i] AS valid_count", "f[i] AS failed_count",
+        f"{ratio('v[i]', 'N')} AS valid_pct",
+    )

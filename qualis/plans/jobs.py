@@ -27,7 +27,6 @@ DATABASE = "crm"
 DATA_TABLES = ("contacts", "claims")
 CONFIG_TABLES = ("source_configs", "field_rules")
 DOMAIN_TABLES = ("contacts", "claims", "landed_files", "source_configs", "field_rules")
-MEASURED_USE_CASES = ("CONTACT", "CONTACT_WEB", "CLAIMS", "CLAIMS_ALL")
 
 
 class Domain:
@@ -81,8 +80,10 @@ class Domain:
             self._problems[name] = quality.config_problems(self.spark, self.use_case(name))
         return self._problems[name]
 
-    def measurable_cases(self, names=MEASURED_USE_CASES) -> list[str]:
-        return [n for n in names if measurable(self.problems(n))]
+    def measurable_cases(self, names=None) -> list[str]:
+        """Use cases (all of the config by default) whose columns and rules all
+        resolve on their measured dataset."""
+        return [n for n in (names or self.use_cases()) if measurable(self.problems(n))]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -204,6 +205,19 @@ def completeness_by_month(spark: SparkSession, root: str, use_case: str = "CONTA
     return out.select(F.col("period").alias("month"), "column", "total_count", "missing", "complete_pct")
 
 
+def rule_failure_trend(spark: SparkSession, root: str, use_case: str = "CONTACT", at: str = "extracted_at") -> DataFrame:
+    """Per extract month and rule of the use case: rows, valid and failed counts, share."""
+    d = Domain(spark, root)
+    month = F.trunc(F.col(at), "month").cast("date")
+    out = metrics.validity_by_period(d.dataset(use_case), d.use_case(use_case), month)
+    return out.withColumnRenamed("period", "month")
+
+
+def arrival_lag(spark: SparkSession, root: str, table: str = "contacts") -> DataFrame:
+    """Per extract month: how long after their last update contact rows arrive."""
+    return integrity.arrival_lag(Domain(spark, root, tables=()).table(table), "updated_at", "extracted_at")
+
+
 # --- Metrics over every measurable use case
 
 

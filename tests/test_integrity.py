@@ -26,3 +26,33 @@ def test_orphans_split_null_keys(spark):
     child = spark.createDataFrame([(10, 1), (11, None), (12, 3), (13, 2)], "cid long, id long")
     got = {(r["cid"], r["reason"]) for r in integrity.orphans(child, parent, "id", keep=["cid"]).collect()}
     assert got == {(11, "no_parent_key"), (12, "unknown_parent")}
+
+
+def test_arrival_lag_bands(spark):
+    import datetime as dt
+
+    rows = [
+        (dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 2)),
+        (dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 5, 2)),
+        (dt.datetime(2023, 6, 1), dt.datetime(2024, 1, 6, 2)),
+        (None, dt.datetime(2024, 2, 1, 2)),
+    ]
+    df = spark.createDataFrame(rows, "updated_at timestamp_ntz, extracted_at timestamp_ntz")
+    got = {(r["month"].isoformat(), r["lag"]): r["rows"] for r in integrity.arrival_lag(df, "updated_at", "extracted_at").collect()}
+    assert got == {
+        ("2024-01-01", "same day"): 1,
+        ("2024-01-01", "within a week"): 1,
+        ("2024-01-01", "later"): 1,
+        ("2024-02-01", "no update time"): 1,
+    }
+
+
+def test_rule_failure_trend_sums_to_validity(spark):
+    from qualis.plans import jobs
+
+    root = tables()
+    trend = jobs.rule_failure_trend(spark, root).groupBy("column", "validityRule").agg(
+        F.sum("valid_count").alias("v"), F.sum("failed_count").alias("f")
+    )
+    whole = {(r["column"], r["validityRule"]): (r["valid_count"], r["failed_count"]) for r in jobs.validity(spark, root).where("use_case = 'CONTACT'").collect()}
+    assert {(r["column"], r["validityRule"]): (r["v"], r["f"]) for r in trend.collect()} == whole
