@@ -98,3 +98,23 @@ def test_padded_values_survive_the_report(spark, scratch):
 
 
 
+
+
+def test_scorecard_by_source_brute_force(spark):
+    root = tables("odd")
+    m = jobs.Domain(spark, root).dataset("CONTACT")
+    got = jobs.quality_summary_by_source(spark, root).collect()
+    systems = [r[0] for r in m.select("source_system").distinct().collect()]
+    assert {r["source_system"] for r in got} == set(systems)
+    for r in got:
+        if r["column"] not in ("email", "balance", "contact_id"):
+            continue
+        part = m.where(F.col("source_system") == r["source_system"])
+        values = part.select(col(r["column"]).alias("v")).where("v IS NOT NULL")
+        assert r["total_count"] == part.count()
+        assert r["missing"] == r["total_count"] - values.count()
+        assert r["distinct"] == values.distinct().count()
+        if r["unique"] is not None:
+            assert r["unique"] == values.groupBy("v").count().where("count = 1").count()
+        if r["validityRule"] is not None:
+            assert r["failed_count"] == part.where(~F.expr(r["validityRule"])).count()

@@ -63,3 +63,12 @@ def test_no_python_in_quality_and_profile_plans(spark):
     ):
         plan = plan_of(q)
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_scope_predicate_reaches_the_scan(spark):
+    from qualis.plans import jobs
+
+    d = jobs.Domain(spark, tables())
+    inv = violations.invalid_values(d.scoped("CONTACT"), d.use_case("CONTACT"))
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan_of(inv)).group(1)
+    assert "GreaterThanOrEqual(extracted_at" in pushed
