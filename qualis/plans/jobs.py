@@ -10,6 +10,7 @@ DataFrame; only config rows and schemas reach the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -342,20 +343,28 @@ def run_report_sink(
     return spark.createDataFrame([(name, counts[name]) for name in quality.REPORTS], "report string, rows bigint")
 
 
-def use_case_batch_run(spark: SparkSession, root: str, base: str | None = None, stamp: str | None = None) -> DataFrame:
-    """Runs the quality job for every use case; a rejected one does not stop the others."""
+def use_case_batch_run(
+    spark: SparkSession, root: str, base: str | None = None, stamp: str | None = None, parallel: int = 4
+) -> DataFrame:
+    """Runs the quality job for every use case; a rejected one does not stop the
+    others. Independent runs are submitted from ``parallel`` driver threads, so
+    their Spark jobs share the cluster instead of queueing one after another."""
     d = Domain(spark, root)
     base = base or new_work_dir(spark, "runs")
     stamp = stamp or quality.run_stamp()
-    rows = []
-    for n in d.use_cases():
+    names = d.use_cases()
+    cases = {n: d.use_case(n) for n in names}
+
+    def run(name: str):
         try:
-            res = quality.quality_run(spark, d.use_case(n), base, stamp)
+            res = quality.quality_run(spark, cases[name], base, stamp)
         except ConfigError:
-            rows.append((n, "rejected", None, None, None))
-            continue
+            return (name, "rejected", None, None, None)
         c = res.row_counts()
-        rows.append((n, "written", c["summary"], c["invalid_records"], c["invalid_records_top"]))
+        return (name, "written", c["summary"], c["invalid_records"], c["invalid_records_top"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, names))
     return spark.createDataFrame(
         rows, "use_case string, status string, summary_rows bigint, invalid_rows bigint, top_rows bigint"
     )
