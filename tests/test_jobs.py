@@ -118,3 +118,35 @@ def test_scorecard_by_source_brute_force(spark):
             assert r["unique"] == values.groupBy("v").count().where("count = 1").count()
         if r["validityRule"] is not None:
             assert r["failed_count"] == part.where(~F.expr(r["validityRule"])).count()
+
+
+def test_batch_run_statuses_and_folders(spark, scratch):
+    root = tables("sf0.001")
+    rows = {r["use_case"]: r for r in jobs.use_case_batch_run(spark, root, base=scratch, stamp="20240103_000000000").collect()}
+    d = jobs.Domain(spark, root)
+    for name, r in rows.items():
+        folder = f"{scratch}/{name}/Executions/20240103_000000000"
+        if d.problems(name):
+            assert r["status"] == "rejected" and r["summary_rows"] is None
+            assert not os.path.exists(f"{scratch}/{name}")
+        else:
+            assert r["status"] == "written"
+            assert all(os.path.isdir(f"{folder}/{n}") for n in ("summary", "invalid_records", "invalid_records_top"))
+            assert r["summary_rows"] == jobs.quality_summary(spark, root, name).count()
+    assert rows["CONTACT_DRAFT"]["status"] == "rejected"
+
+
+def test_quarantine_outcomes_cover_the_scope(spark, scratch):
+    root = tables("odd")
+    got = {r["outcome"]: r["rows"] for r in jobs.quarantine_split(spark, root, out=scratch).collect()}
+    assert got["clean"] + got["quarantined"] == jobs.scoped_rows(spark, root).count()
+    assert got["quarantined"] == jobs.violating_records(spark, root).count()
+
+
+def test_stacked_lists_are_the_per_use_case_lists(spark):
+    root = tables("odd")
+    stacked = jobs.stack_violations(spark, root)
+    for name in ("CONTACT", "CONTACT_WEB", "CLAIMS"):
+        part = sorted(map(tuple, stacked.where(F.col("use_case") == name).drop("use_case").collect()), key=repr)
+        alone = sorted(map(tuple, jobs.invalid_values(spark, root, name).collect()), key=repr)
+        assert part == alone
