@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -50,17 +51,29 @@ class ConfigError(ValueError):
 _QUIET_LOGGERS = ("SQLQueryContextLogger", "DataFrameQueryContextLogger")
 
 
+_quiet_lock = threading.Lock()
+_quiet_state = {"depth": 0, "levels": []}
+
+
 @contextlib.contextmanager
 def _expected_errors():
+    """Silences the two loggers while checks run; safe across driver threads
+    (the first to enter silences them, the last to leave restores them)."""
     loggers = [logging.getLogger(n) for n in _QUIET_LOGGERS]
-    levels = [lg.level for lg in loggers]
-    for lg in loggers:
-        lg.setLevel(logging.CRITICAL + 1)
+    with _quiet_lock:
+        if _quiet_state["depth"] == 0:
+            _quiet_state["levels"] = [lg.level for lg in loggers]
+            for lg in loggers:
+                lg.setLevel(logging.CRITICAL + 1)
+        _quiet_state["depth"] += 1
     try:
         yield
     finally:
-        for lg, level in zip(loggers, levels):
-            lg.setLevel(level)
+        with _quiet_lock:
+            _quiet_state["depth"] -= 1
+            if _quiet_state["depth"] == 0:
+                for lg, level in zip(loggers, _quiet_state["levels"]):
+                    lg.setLevel(level)
 
 
 def evaluates_as_predicate(df: DataFrame, expression: str) -> bool:
