@@ -83,8 +83,15 @@ class Domain:
 
     def measurable_cases(self, names=None) -> list[str]:
         """Use cases (all of the config by default) whose columns and rules all
-        resolve on their measured dataset."""
-        return [n for n in (names or self.use_cases()) if measurable(self.problems(n))]
+        resolve on their measured dataset. Use cases are analysed from parallel
+        driver threads; analysis starts no Spark job."""
+        names = list(names or self.use_cases())
+        todo = [n for n in names if n not in self._problems]
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=min(4, len(todo))) as pool:
+                found = list(pool.map(lambda n: quality.config_problems(self.spark, self.use_case(n)), todo))
+            self._problems.update(zip(todo, found))
+        return [n for n in names if measurable(self.problems(n))]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
