@@ -30,7 +30,7 @@ def bind_tables(spark: SparkSession, database: str, tables: Mapping[str, str], f
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in tables.items():
-        key = (id(spark._jsparkSession), database, name)
+        key = (spark.sparkContext.applicationId, database, name)
         if _bound.get(key) == (path, fmt) and spark.catalog.tableExists(f"{database}.{name}"):
             continue
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
