@@ -56,3 +56,12 @@ def test_profile_by_group_sums(spark):
     by = jobs.column_profile_by_group(spark, tables()).collect()
     for c, n in total.items():
         assert sum(r["null_count"] for r in by if r["column"] == c) == n
+
+
+def test_map_columns_compare_as_whole_values(spark):
+    # Made-up rows for the test: the same map written in two key orders, an empty map, a NULL.
+    df = spark.createDataFrame(
+        [({"a": 1, "b": 2},), ({"b": 2, "a": 1},), ({},), (None,), ({"a": 3},)], "m map<string,int>"
+    )
+    r = profile.column_profile(df).collect()[0]
+    assert (r["null_count"], r["distinct_count"], r["data_type"]) == (1, 3, "map<string,int>")
