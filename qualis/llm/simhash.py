@@ -116,6 +116,7 @@ def links(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
         found = []
         for prints, names in zip(fingerprints, nodes, strict=True):
             prints, names = (np.array(x.as_py(), np.int64) for x in (prints, names))
+            prints = prints.view(np.uint64)  # of signed numbers, bitwise_count counts the absolute value's bits
             i, j = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= distance, 1))
             found.append([{"a": a, "b": b} for a, b in zip(names[i].tolist(), names[j].tolist(), strict=True)])
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -126,7 +127,6 @@ def links(points: DataFrame, distance: int = DISTANCE) -> DataFrame:
     shared = checkpointed(placed.join(met, "anchor").repartition("anchor", "fingerprint"))
     few = shared.where(F.col("count") <= CROWDED).groupBy("anchor").agg(F.collect_list(F.struct("fingerprint", "node")).alias("met"))
     direct = few.select(F.explode(compared("met.fingerprint", "met.node")).alias("link")).select("link.*")
-    # An odd distance needs a check that the two halves don't add up to more.
     crowd = shared.where(F.col("count") > CROWDED).select("fingerprint", "node", F.explode(halfway("fingerprint", "anchor")).alias("point"))
     hubs = crowd.groupBy("point").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     return direct.union(crowd.join(hubs, "point").where("node != hub").select("node", "hub")).distinct()
