@@ -22,8 +22,9 @@ _bound: dict[tuple, tuple[str, str]] = {}
 def bind_tables(spark: SparkSession, database: str, tables: Mapping[str, str], fmt: str = "parquet") -> None:
     """Registers each ``name -> path`` as the external table ``database.name``.
 
-    An existing entry of the same name is replaced in the catalog; the files
-    behind it are never touched.
+    An existing external table of that name is replaced, or refreshed if it has
+    the same path, so that files added since are read. Its files are never
+    touched. A managed table or view of that name raises an error.
     """
     if not tables:
         return
@@ -31,9 +32,13 @@ def bind_tables(spark: SparkSession, database: str, tables: Mapping[str, str], f
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in tables.items():
         key = (spark.sparkContext.applicationId, database, name)
-        if _bound.get(key) == (path, fmt) and spark.catalog.tableExists(f"{database}.{name}"):
-            continue
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            if (kind := spark.catalog.getTable(f"{database}.{name}").tableType) != "EXTERNAL":
+                raise ValueError(f"{database}.{name} exists and is no external table but {kind}")
+            if _bound.get(key) == (path, fmt):
+                spark.catalog.refreshTable(f"{database}.{name}")
+                continue
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
         spark.catalog.createTable(f"{database}.{name}", path=path, source=fmt)
         _bound[key] = (path, fmt)
 
