@@ -17,7 +17,7 @@ def _blank(text: str | None) -> bool:
 
 def _id_order(text: str | None):
     t = (text or "").strip()
-    return (0, int(t), "") if t.isdigit() else (1, 0, t)
+    return (0, int(t), "") if t.isdecimal() else (1, 0, t)
 
 
 @dataclass(frozen=True)
@@ -85,13 +85,13 @@ class UseCase:
         """Distinct non-null column names, exact text, in config order."""
         seen: dict[str, None] = {}
         for r in self._ordered():
-            if r.column_name is not None:
+            if not _blank(r.column_name):
                 seen.setdefault(r.column_name, None)
         return list(seen)
 
     @property
     def unique_columns(self) -> list[str]:
-        flagged = {r.column_name for r in self.rows if r.column_name is not None and r.flags_uniqueness}
+        flagged = {r.column_name for r in self.rows if not _blank(r.column_name) and r.flags_uniqueness}
         return [c for c in self.columns if c in flagged]
 
     @property
@@ -99,7 +99,7 @@ class UseCase:
         """Distinct (column, rule) pairs with a non-blank rule on a named column."""
         descriptions: dict[tuple[str, str], list[str]] = {}
         for r in self._ordered():
-            if r.column_name is None or not r.has_rule:
+            if _blank(r.column_name) or not r.has_rule:
                 continue
             key = (r.column_name, r.validity_rule)
             descriptions.setdefault(key, [])

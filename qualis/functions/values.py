@@ -82,21 +82,3 @@ def value_text_sql(name: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.StringType):
         return name
     return f"CAST({name} AS STRING)"
-
-
-def spread(df):
-    """Rebalances ``df`` over the cluster's cores when its scan yields fewer
-    tasks than there are cores (e.g. one large row group), so CPU-heavy rule
-    evaluation and expansion run in parallel. Inputs that already have enough
-    partitions, as at scale, are returned unchanged, as are inputs of sessions
-    that expose no partition count (Spark Connect)."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if parts >= cores:
-        return df
-    return df.repartition(cores)

@@ -51,10 +51,10 @@ def repeated_rows(df: DataFrame, source_name: str | None = None) -> DataFrame:
     """Rows, distinct rows, distinct rows seen more than once, and extra copies."""
     groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
-        F.sum("n").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("n") > 1).alias("repeated_groups"),
-        F.sum(F.when(F.col("n") > 1, F.col("n") - 1).otherwise(0)).alias("extra_copies"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1).otherwise(0)), F.lit(0)).alias("extra_copies"),
     ).select(F.lit(source_name).cast("string").alias("source_name"), "*")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import Rule, UseCase
-from qualis.functions.values import col, quote, spread
+from qualis.functions.values import col, quote
 from qualis.operators.tally import SLOT, Tally, slot_stats, slot_text_sql, sql_case, sql_str, tally, with_spec
 
 SUMMARY_COLUMNS = (
@@ -187,9 +187,9 @@ def row_stats(dataset: DataFrame, columns: list[str], rules: list[Rule]) -> Data
     nn = ", ".join(f"count({quote(c)})" for c in columns)
     aggs.append(F.expr(f"array({nn})").alias("nn") if columns else F.expr("array()").cast("array<bigint>").alias("nn"))
     if rules:
-        aggs.append(F.expr("array(" + ", ".join(f"count_if({r.expression})" for r in rules) + ")").alias("v"))
-        aggs.append(F.expr("array(" + ", ".join(f"count_if(NOT ({r.expression}))" for r in rules) + ")").alias("f"))
-    return spread(dataset).agg(*aggs)
+        aggs.append(F.expr("array(" + ", ".join(f"count_if({r.expression}\n)" for r in rules) + ")").alias("v"))
+        aggs.append(F.expr("array(" + ", ".join(f"count_if(NOT ({r.expression}\n))" for r in rules) + ")").alias("f"))
+    return dataset.agg(*aggs)
 
 
 def completeness(dataset: DataFrame, use_case: UseCase) -> DataFrame:
@@ -294,9 +294,9 @@ def validity_by_period(dataset: DataFrame, use_case: UseCase, period) -> DataFra
         return dataset.sparkSession.createDataFrame(
             [], "period date, column string, validityRule string, total_count bigint, valid_count bigint, failed_count bigint, valid_pct double"
         )
-    v = "array(" + ", ".join(f"count_if({r.expression})" for r in rules) + ")"
-    f = "array(" + ", ".join(f"count_if(NOT ({r.expression}))" for r in rules) + ")"
-    stats = spread(dataset).groupBy(period.alias("period")).agg(
+    v = "array(" + ", ".join(f"count_if({r.expression}\n)" for r in rules) + ")"
+    f = "array(" + ", ".join(f"count_if(NOT ({r.expression}\n))" for r in rules) + ")"
+    stats = dataset.groupBy(period.alias("period")).agg(
         F.count(F.lit(1)).alias("N"), F.expr(v).alias("v"), F.expr(f).alias("f")
     )
     spec = [{"column": r.column, "validityRule": r.expression, "i": j} for j, r in enumerate(rules)]

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualis.functions.values import groupable, has_range, spread, value_text_sql
+from qualis.functions.values import groupable, has_range, value_text_sql
 
 OUTCOMES = "o"
 COUNT = "n"
@@ -104,7 +104,7 @@ def tally(
     if layout == "sets" and len(by) + min(batch, max(len(values), 1)) + 1 > 64:
         raise ValueError("too many grouping columns for one pass; lower the batch size")
 
-    base = spread(df).select(
+    base = df.select(
         *[b.alias(n) for b, n in zip(by, by_names)],
         *[v.alias(value_col(i)) for i, v in enumerate(values)],
         *([F.array(*rules).alias(OUTCOMES)] if rules else []),

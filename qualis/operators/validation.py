@@ -19,6 +19,7 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ _quiet_state = {"depth": 0, "levels": []}
 def _expected_errors():
     """Silences the two loggers while checks run; safe across driver threads
     (the first to enter silences them, the last to leave restores them)."""
-    loggers = [logging.getLogger(n) for n in _QUIET_LOGGERS]
+    loggers = [PySparkLogger.getLogger(n) for n in _QUIET_LOGGERS]
     with _quiet_lock:
         if _quiet_state["depth"] == 0:
             _quiet_state["levels"] = [lg.level for lg in loggers]

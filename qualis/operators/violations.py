@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import Rule, UseCase
-from qualis.functions.values import quote, spread, value_text_sql
+from qualis.functions.values import quote, value_text_sql
 from qualis.operators.tally import sql_case, sql_str
 
 INVALID_COLUMNS = ("table", "column", "validityRule", "value", "count")
@@ -22,8 +22,9 @@ RULE = "rule"
 
 
 def _broken_sql(rule: Rule) -> str:
-    """TRUE where the rule is FALSE; NULL results stay NULL (not broken)."""
-    return f"(NOT ({rule.expression}))"
+    """TRUE where the rule is FALSE; NULL results stay NULL (not broken).
+    The line break ends a comment that the rule may end with."""
+    return f"(NOT ({rule.expression}\n))"
 
 
 def any_broken_sql(rules: list[Rule]) -> str:
@@ -40,7 +41,7 @@ def violation_hits(scoped: DataFrame, rules: list[Rule]) -> DataFrame:
         dtype = fields.get(r.column.lower())
         text = value_text_sql(quote(r.column), dtype) if dtype is not None else f"CAST({quote(r.column)} AS STRING)"
         hits.append(f"IF({_broken_sql(r)}, named_struct('{RULE}', {r.index}, 'value', {text}), NULL)")
-    return spread(scoped).where(F.expr(any_broken_sql(rules))).select(F.expr(f"inline(array_compact(array({', '.join(hits)})))"))
+    return scoped.where(F.expr(any_broken_sql(rules))).select(F.expr(f"inline(array_compact(array({', '.join(hits)})))"))
 
 
 def invalid_counts(scoped: DataFrame, rules: list[Rule]) -> DataFrame:
