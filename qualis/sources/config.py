@@ -59,10 +59,13 @@ def _read_csv(spark: SparkSession, path: str, sep: str, use_case: str, fields) -
         .option("inferSchema", "false")
         .csv(path)
     )
+    header = {c.lower() for c in df.columns}
+    if missing := [f for f in fields if f.lower() not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     order = _order(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     return df.select(
         F.lit(use_case).alias("use_case"),
-        *[(F.col(f) if f in df.columns else F.lit(None)).cast("string").alias(f) for f in fields],
+        *[F.col(f).cast("string").alias(f) for f in fields],
         order.alias(ORDER),
     )
 
