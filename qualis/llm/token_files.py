@@ -8,6 +8,7 @@ documents, and stripes can be read in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -16,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -23,7 +25,8 @@ from tokenizers import Tokenizer
 
 from qualis.llm.text import WHITE_SPACE, blocks, strings
 
-CACHE_BYTES = 96 << 20
+#: Bytes of cached words and ids per Python worker.
+CACHE_BYTES = 160 << 20
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 
 
@@ -33,6 +36,11 @@ class WordIds:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
+        # Printable ASCII words without capitals or special tokens stay as they
+        # are in the tokenizer's normalisation, so its model can take them directly.
+        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.is_plain = re.compile(rf"(?!.*(?:{special or '$.'}))[!-@\[-~]+").fullmatch
+        self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -41,8 +49,13 @@ class WordIds:
         if self.held > CACHE_BYTES:
             self.known, self.held = {}, 0
         split = [words(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        unknown = set(chain.from_iterable(split)).difference(self.known)
+        plain = list(filter(self.is_plain, unknown))
+        rest = list(unknown.difference(plain))
+        new = rest + plain
+        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        tokenize = self.tokenizer.model.tokenize
+        ids += [np.array([t.id for part in self.split(word) for t in tokenize(part)], "<u4").tobytes() for word in plain]
         self.known.update(zip(new, ids, strict=True))
         self.held += sum(map(len, new)) + sum(map(len, ids)) + 150 * len(new)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
