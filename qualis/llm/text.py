@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,18 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def look_up(texts: list[list[str]], ids: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
+    """The token ids of each text, given in parts. ``ids`` is asked once for
+    all distinct parts and gives their ids as little-endian 32-bit integers."""
+    parts = pa.array(list(chain.from_iterable(texts)), pa.string()).dictionary_encode()
+    if not len(parts):
+        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+    found = pa.array(ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(parts.indices)
+    _, offsets, data = found.buffers()
+    ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, texts)])] // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(data, "<i4", ends[-1])))
+
+
 def letter_words(text: bytes) -> list[bytes]:
     """Lower-cased words of letters, digits and non-ASCII characters."""
     return text.translate(_WORD_BYTES).split()

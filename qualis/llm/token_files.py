@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from qualis.llm.text import WHITE_SPACE, blocks, strings
+from qualis.llm.bpe import byte_characters
+from qualis.llm.text import WHITE_SPACE, blocks, look_up, strings
+from qualis.session import checkpointed
 
 #: Bytes of cached words and ids per Python worker.
 CACHE_BYTES = 160 << 20
@@ -33,32 +35,45 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 class WordIds:
     """Ids of words by a tokenizer that drops white space, kept in a cache."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        # Printable ASCII words without capitals or special tokens stay as they
-        # are in the tokenizer's normalisation, so its model can take them directly.
+        # The tokenizer's normalisation only lower-cases words of Latin letters and
+        # ASCII signs, so its model can take their parts directly.
         special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.is_plain = re.compile(rf"(?!.*(?:{special or '$.'}))[!-@\[-~]+").fullmatch
+        self.is_plain = re.compile(rf"(?!.*(?:{special or '$.'}))[!-~\xc0-\u024f]+").fullmatch
         self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.characters = byte_characters()
+        self.tokenize = self.tokenizer.model.tokenize
+        self.end = np.array([end], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian 32-bit integers."""
-        if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
-        split = [words(text) for text in texts]
-        unknown = set(chain.from_iterable(split)).difference(self.known)
-        plain = list(filter(self.is_plain, unknown))
-        rest = list(unknown.difference(plain))
-        new = rest + plain
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        tokenize = self.tokenizer.model.tokenize
-        ids += [np.array([t.id for part in self.split(word) for t in tokenize(part)], "<u4").tobytes() for word in plain]
-        self.known.update(zip(new, ids, strict=True))
+    def plain(self, word: str) -> bytes:
+        """Ids of a plain word."""
+        parts = self.split(word.lower())
+        if not word.isascii():
+            parts = [part.encode().decode("latin-1").translate(self.characters) for part in parts]
+        return array("I", [token.id for part in parts for token in self.tokenize(part)]).tobytes()
+
+    def learn(self, new: list[str]) -> None:
+        plain = list(filter(self.is_plain, new))
+        rest = list(set(new).difference(plain))
+        ids = list(map(self.plain, plain))
+        ids += [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        self.known.update(zip(plain + rest, ids, strict=True))
         self.held += sum(map(len, new)) + sum(map(len, ids)) + 150 * len(new)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words, as little-endian 32-bit integers. The empty word ends a text."""
+        if self.held > CACHE_BYTES or not self.known:
+            self.known, self.held = {"": self.end}, 0
+        found = list(map(self.known.get, words))
+        self.learn([word for word, ids in zip(words, found, strict=True) if ids is None])
+        return [self.known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        return look_up([[*words(text), ""] for text in texts], self.ids)
 
 
 _words = re.compile(f"[^{WHITE_SPACE}]+").findall
@@ -66,15 +81,12 @@ _words = re.compile(f"[^{WHITE_SPACE}]+").findall
 
 def words(text: str) -> list[str]:
     """Words between white space; ``split`` also splits at four control characters that are none."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return _words(text)
-    return (text.lower() if text.isascii() else text).split()
-
+    return _words(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
 
 @lru_cache(maxsize=2)
-def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+def word_ids(definition: str, end: int) -> WordIds:
+    return WordIds(definition, end)
 
 
 def encode(text: Column | str, definition: str, end: int) -> Column:
@@ -82,13 +94,11 @@ def encode(text: Column | str, definition: str, end: int) -> Column:
     by a tokenizer with this JSON ``definition`` that lower-cases text and drops
     white space. No special tokens are added but ``end``. NULL and empty texts
     give ``end`` alone."""
-    last = np.array([end], "<u4").tobytes()
 
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
-        encoded = [data + last for block in blocks(column) for data in word_ids(definition).encode(strings(block))]
-        ends = np.cumsum([0, *(len(data) // 4 for data in encoded)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        encoded = [word_ids(definition, end).encode(strings(block)) for block in blocks(column)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
 
     return ids(text)
 
@@ -116,8 +126,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 def positions(spark: SparkSession, path: str) -> DataFrame:
     """Per document its ``doc_id``, ``start`` (number of ids in all documents
     before it), ``n_tokens`` and ``ids_crc32``, all from the files."""
-    rows = read(spark, path).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), checksum("tokens").alias("ids_crc32"), F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row"))
-    sizes = read(spark, path).select(F.col("_metadata.file_name").alias("file"), F.size("tokens").alias("n")).groupBy("file").agg(F.sum("n").alias("n"))
+    rows = checkpointed(read(spark, path).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), checksum("tokens").alias("ids_crc32"), F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row")))
+    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     # Files are named in the order of their contents; there is one row for each.
     before = sizes.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")

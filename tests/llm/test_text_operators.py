@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from qualis.llm import bpe, licenses, pages, sharding, sketches, token_counts, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
-CHARACTERS = list("ab 'sTX\n\t.,é́中\x1c\x85​　0½<|>") + ["<|endoftext|>", "don't", "  "]
+CHARACTERS = list("ab 'sTX\n\t.,é́中\x1c\x85​　0½<|>") + ["<|endoftext|>", "don't", "  ", "<|ENDOFTEXT|>", "İß", "Ɏǅ"]
 
 
 def odd_texts():
