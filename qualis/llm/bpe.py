@@ -15,11 +15,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from qualis.llm.text import blocks, pieces, strings
+from qualis.llm.text import blocks, look_up, pieces, strings
 
 #: How byte-level BPE splits text before merging (contractions, words, numbers, other signs, white space).
 PRE_TOKENS = regex.compile(
@@ -50,7 +51,7 @@ class BytePairs:
         self.size = max(names) + 1
         characters = byte_characters()
         byte_of = {c: b for b, c in enumerate(characters)}
-        self.text = [bytes(byte_of[c] for c in names.get(i, "")) for i in range(self.size)]
+        self.text = pa.array([bytes(byte_of[c] for c in names.get(i, "")) for i in range(self.size)], pa.large_binary())
         self.first = np.array([vocabulary[c] for c in characters], np.int64)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         pairs = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges], np.int64)
@@ -91,21 +92,26 @@ class BytePairs:
 
     def learn(self, new: list[str]) -> None:
         """Encode pieces of text and keep their ids as little-endian 32-bit integers."""
-        words = [PRE_TOKENS.findall(piece) for piece in new]
-        ids, counts = self.merge([w.encode() for w in chain.from_iterable(words)])
-        ends = np.cumsum(np.concatenate(([0], counts)))[np.cumsum([0, *map(len, words)])] * 4
-        data = ids.astype("<i4").tobytes()
-        self.known.update(zip(new, (data[a:b] for a, b in zip(ends, ends[1:], strict=False)), strict=True))
-        self.held += len(data) + sum(map(len, new)) + 150 * len(new)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian 32-bit integers."""
+        words = list(map(PRE_TOKENS.findall, new))
+        distinct = list(set(chain.from_iterable(words)))
+        ids, counts = self.merge(list(map(str.encode, distinct)))
+        data, ends = ids.astype("<i4").tobytes(), (np.cumsum(counts) * 4).tolist()
+        of_word = dict(zip(distinct, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True)).__getitem__
+        encoded = [b"".join(map(of_word, parts)) for parts in words]
+        self.known.update(zip(new, encoded, strict=True))
+        self.held += sum(map(len, encoded)) + sum(map(len, new)) + 150 * len(new)
+
+    def ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of special tokens and pieces of text, as little-endian 32-bit integers."""
         if self.held > CACHE_BYTES or not self.known:
             self.known = {name: np.array([i], "<i4").tobytes() for name, i in self.special.items()}
             self.held = 0
-        split = [self.split(text) for text in texts]
-        self.learn(list(set(chain.from_iterable(split)).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        found = list(map(self.known.get, parts))
+        self.learn([part for part, ids in zip(parts, found, strict=True) if ids is None])
+        return [self.known[part] if ids is None else ids for part, ids in zip(parts, found, strict=True)]
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        return look_up(list(map(self.split, texts)), self.ids)
 
     def split(self, text: str) -> list[str]:
         if not any(name in text for name in self.special):
@@ -113,8 +119,15 @@ class BytePairs:
         parts = self.split_special(text)
         return [p for part in parts for p in ([part] if part in self.special else pieces(part))]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """Text of each list of ids; None for a missing list."""
+        tokens = self.text.take(ids.flatten())
+        _, offsets, data = tokens.buffers()
+        stops = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        ends = np.frombuffer(offsets, np.int64)[stops].tolist() if len(tokens) else [0] * len(ids)
+        text = data.to_pybytes() if len(tokens) else b""
+        present = ids.is_valid().to_pylist()
+        return [text[a:b].decode("utf-8", "replace") if there else None for a, b, there in zip([0, *ends], ends, present, strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -131,9 +144,8 @@ def encode(text: Column | str, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
-        encoded = [data for block in blocks(column) for data in vocabulary(definition).encode(strings(block))]
-        ends = np.cumsum([0, *(len(data) // 4 for data in encoded)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        encoded = [vocabulary(definition).encode(strings(block)) for block in blocks(column)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
 
     return ids(text)
 
@@ -146,6 +158,6 @@ def decode(ids: Column | str, definition: str) -> Column:
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
         tokens = vocabulary(definition)
-        return pa.array([None if x is None else tokens.decode(x) for i in range(0, len(column), 64) for x in column.slice(i, 64).to_pylist()], pa.string())
+        return pa.array([text for i in range(0, len(column), 64) for text in tokens.decode(column.slice(i, 64))], pa.string())
 
     return text(ids)
