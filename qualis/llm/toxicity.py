@@ -35,7 +35,8 @@ def features(text: bytes) -> set[bytes]:
 
 def telling(toxic: list[bytes], unlabelled: list[bytes]) -> list[bytes]:
     """The features that toxic texts have far more often than chance explains."""
-    inside, outside = (Counter(chain.from_iterable(map(features, texts))) for texts in (toxic, unlabelled))
+    inside = Counter(chain.from_iterable(map(features, toxic)))
+    outside = Counter(f for text in unlabelled for f in features(text) & inside.keys())
     n, m = max(1, len(toxic)), max(1, len(unlabelled))
 
     def excess(feature: bytes) -> float:
@@ -94,11 +95,10 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     sample = F.broadcast(reduce(DataFrame.unionAll, drawn))  # no more ids than the bounds allow
 
     def classifier(texts: pd.DataFrame) -> pd.DataFrame:
-        data = texts["body"].fillna("").str.encode("utf-8")
-        weights = fit(data[texts["positive"]].tolist(), data[~texts["positive"]].tolist(), prior)
+        weights = fit(texts["body"][texts["positive"]].tolist(), texts["body"][~texts["positive"]].tolist(), prior)
         return pd.DataFrame({"feature": weights.keys(), "weight": weights.values()})
 
-    texts = docs.select(F.col(id).alias("sampled"), F.col(text).alias("body")).join(sample, "sampled")
+    texts = docs.select(F.col(id).alias("sampled"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body")).join(sample, "sampled")
     fitted = texts.select("model", "positive", "body").groupBy("model").applyInPandas(classifier, "feature binary, weight double")
     weights = {bytes(r.feature): r.weight for r in fitted.groupBy("feature").agg((F.sum("weight") / MODELS).alias("weight")).collect()}
     return weights or {b"": float(np.log(prior / (1 - prior)))}
