@@ -145,6 +145,7 @@ def encode(text: Column | str, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
         encoded = [vocabulary(definition).encode(strings(block)) for block in blocks(column)]
+        pa.default_memory_pool().release_unused()  # the worker outlives this job
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
 
     return ids(text)
