@@ -23,11 +23,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import Rule, UseCase
-from qualis.functions.values import col, quote
+from qualis.functions.values import col, quote, value_text
 from qualis.operators.tally import SLOT, Tally, slot_stats, slot_text_sql, sql_case, sql_str, tally, with_spec
 
 SUMMARY_COLUMNS = (
@@ -260,10 +260,17 @@ def distinctness(dataset: DataFrame, use_case: UseCase) -> DataFrame:
 
 
 def value_frequencies(dataset: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows per value of each column, one NULL row where NULL occurs."""
-    t = tally(dataset, [col(c) for c in columns])
+    """Rows per value of each column, one NULL row where NULL occurs. Values that
+    read the same as text (such as some lists) are counted together."""
+    types = {f.name.lower(): f.dataType for f in dataset.schema.fields}
+    return _value_counts(dataset, {c: value_text(col(c), types[c.lower()]) for c in columns})
+
+
+def _value_counts(dataset: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Rows per value of each named expression; values are shown as text."""
+    t = tally(dataset, list(values.values()))
     return t.df.selectExpr(
-        f"{sql_case(SLOT, {i: sql_str(c) for i, c in enumerate(columns)})} AS column",
+        f"{sql_case(SLOT, {i: sql_str(c) for i, c in enumerate(values)})} AS column",
         f"{slot_text_sql(t)} AS value",
         "n AS count",
     )
@@ -274,7 +281,7 @@ def duplicate_values(dataset: DataFrame, use_case: UseCase) -> DataFrame:
     cols = use_case.unique_columns
     if not cols:
         return dataset.sparkSession.createDataFrame([], "column string, value string, count bigint")
-    return value_frequencies(dataset, cols).where("value IS NOT NULL AND count >= 2")
+    return _value_counts(dataset, {c: col(c) for c in cols}).where("value IS NOT NULL AND count >= 2")
 
 
 def completeness_by_period(dataset: DataFrame, columns: list[str], period) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import contextlib
 import logging
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -44,7 +45,7 @@ class ConfigError(ValueError):
 
     def __init__(self, problems: list[Problem]):
         self.problems = problems
-        lines = [f"{p.use_case} id={p.id} column={p.column_name!r} rule={p.validity_rule!r}: {p.reason}" for p in problems]
+        lines = [f"{p.use_case} id={p.id} column={p.column_name!r} rule={p.validity_rule!r}: {p.reason}" for p in problems] or ["no column is configured"]
         super().__init__("config rows cannot be measured:\n" + "\n".join(lines))
 
 
@@ -101,7 +102,7 @@ def all_predicates(df: DataFrame, expressions: list[str]) -> bool:
             kinds = df.select(*[F.expr(e) for e in expressions]).schema.fields
             if not all(isinstance(k.dataType, T.BooleanType) for k in kinds):
                 return False
-            df.where(F.expr(" AND ".join(f"coalesce(({e}), true)" for e in expressions))).schema
+            df.where(F.expr(" AND ".join(f"coalesce(({e}\n), true)" for e in expressions))).schema
             return True
         except PySparkException:
             return False
@@ -125,13 +126,25 @@ class _Checker:
         return self.cache[expression]
 
 
-def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame, table: DataFrame | None) -> list[Problem]:
+def analysed(build: Callable[[], DataFrame]) -> DataFrame | None:
+    """The DataFrame that ``build`` returns, or None if its query doesn't analyse."""
+    with _expected_errors():
+        try:
+            df = build()
+            df.schema
+            return df
+        except PySparkException:
+            return None
+
+
+def validate(spark: SparkSession, use_case: UseCase, dataset: DataFrame | None, table: DataFrame | None) -> list[Problem]:
     """All problems of the use case's rule rows; identical rows are reported once.
 
-    ``table`` is the scoped table; ``None`` means it cannot be built (for example
+    ``dataset`` is the measured dataset; ``None`` means that its statement is
+    broken, so that no column or rule can be resolved. ``table`` is the scoped table; ``None`` means it cannot be built (for example
     a broken scope predicate), which makes every rule a ``bad_scope``.
     """
-    m_cols = {c.lower() for c in dataset.columns}
+    m_cols = {c.lower() for c in dataset.columns} if dataset is not None else set()
     s_cols = {c.lower() for c in table.columns} if table is not None else set()
     texts = list(dict.fromkeys(r.validity_rule for r in use_case.rows if r.has_rule))
     on_dataset = _Checker(dataset, texts)

@@ -100,7 +100,7 @@ def described(invalid: DataFrame, use_case: UseCase) -> DataFrame:
 
 def violating_rows(scoped: DataFrame, rule: str) -> DataFrame:
     """Scoped rows where ``rule`` is FALSE, all columns unchanged."""
-    return scoped.where(F.expr(f"NOT ({rule})"))
+    return scoped.where(F.expr(f"NOT ({rule}\n)"))
 
 
 def broken_rules_sql(rules: list[Rule]) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import UseCase
-from qualis.operators import checks, integrity, metrics, profile, violations
+from qualis.operators import checks, integrity, metrics, patterns, profile, violations
 from qualis.operators.validation import ConfigError, measurable, problems_frame
 from qualis.plans import quality
 from qualis.session import new_work_dir
@@ -91,7 +91,7 @@ class Domain:
             with ThreadPoolExecutor(max_workers=min(4, len(todo))) as pool:
                 found = list(pool.map(lambda n: quality.config_problems(self.spark, self.use_case(n)), todo))
             self._problems.update(zip(todo, found))
-        return [n for n in names if measurable(self.problems(n))]
+        return [n for n in names if measurable(self.problems(n)) and self.use_case(n).columns]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -177,6 +177,12 @@ def value_frequencies(spark: SparkSession, root: str, use_case: str = "CONTACT")
     return metrics.value_frequencies(d.dataset(use_case), d.use_case(use_case).columns)
 
 
+def value_patterns(spark: SparkSession, root: str, use_cases=("CONTACT", "CLAIMS")) -> DataFrame:
+    """Formats that the values of each configured text column take."""
+    d = Domain(spark, root)
+    return _per_case(use_cases, lambda n: patterns.value_patterns(d.dataset(n), d.use_case(n).columns))
+
+
 def quality_summary_by_source(spark: SparkSession, root: str, use_case: str = "CONTACT", by: str = "source_system") -> DataFrame:
     """Scorecard counts computed separately for each value of ``by``."""
     d = Domain(spark, root)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qualis.functions.rules import UseCase
 from qualis.operators import metrics, violations
-from qualis.operators.validation import ConfigError, Problem, validate
+from qualis.operators.validation import ConfigError, Problem, analysed, validate
 from qualis.session import checkpointed, shared_dir
 from qualis.sinks.reports import write_csv
 from qualis.sources.catalog import scoped_table, sql_source
@@ -36,12 +36,7 @@ def run_stamp(now: datetime.datetime | None = None) -> str:
 
 def config_problems(spark: SparkSession, use_case: UseCase) -> list[Problem]:
     """Validates the use case against its measured dataset and scoped table."""
-    dataset = sql_source(spark, use_case)
-    try:
-        table = scoped_table(spark, use_case)
-        table.schema
-    except Exception:
-        table = None
+    dataset, table = (analysed(lambda: build(spark, use_case)) for build in (sql_source, scoped_table))
     return validate(spark, use_case, dataset, table)
 
 
@@ -88,7 +83,7 @@ def quality_run(
     Raises ``ConfigError`` naming the bad rows, before anything is written.
     """
     problems = config_problems(spark, use_case)
-    if problems:
+    if problems or not use_case.columns:
         raise ConfigError(problems)
     stamp = stamp or run_stamp()
     shared_dir(spark)
