@@ -9,6 +9,7 @@ text is short or odd is still read like its neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,11 +19,14 @@ from pyspark.sql.types import StringType
 
 from qualis.llm.text import blocks, strings
 
-#: Elements without text of their own, and those whose text is never part of an article.
+#: Elements without text of their own, those whose text is never part of an
+#: article, and those that stand beside articles but may also be put around a whole page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style svg template textarea title video".split()
+    "audio button canvas head iframe math noscript object script select style svg template textarea title video".split()
 )
+BESIDE = frozenset("aside dialog footer form menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that don't interrupt a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -38,37 +42,79 @@ ASIDE_WORDS = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that these names are joined with, as in "site-footer" or "comments-area".
+PLACE_WORDS = frozenset("area bar block body bottom box container form global inner left links list main page right section site top wrapper".split())
 #: The least share of a page's text that its container holds.
 LEAST_SHARE = 0.7
 
 
+def names(about: dict[str, str | None], keys: tuple[str, ...], wanted: frozenset[str]) -> bool:
+    """Whether a whole class, id or role is one of the wanted words, alone or
+    with words for a place. "has-sidebar" and "market-share" are neither."""
+    for name in " ".join(about.get(k) or "" for k in keys).lower().split():
+        parts = set(re.findall("[a-z]+", name))
+        if parts & wanted and parts <= wanted | PLACE_WORDS:
+            return True
+    return False
+
+
 class Page(HTMLParser):
     """Blocks of text outside menus, notices and the like, each with the path
-    of containers that it is in. Handles unclosed and misnested elements."""
+    of containers that it is in. Handles unclosed and misnested elements.
+
+    What is named like a menu or notice but holds the page's article is read."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        #: Tag, name in paths, and the numbers of the asides around the text (None if it is never read).
+        self.open: list[tuple[str, str, tuple[int, ...] | None]] = []
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.found: list[tuple[tuple[str, ...], str, tuple[int, ...], bool]] = []
+        #: Per aside, whether it may be a wrapper by its text alone; and the asides around each article.
+        self.asides: list[bool] = []
+        self.articles: list[tuple[int, ...]] = []
         self.feed(html)
         self.close()
         self.end_block()
+        wrappers = self.wrappers()
+        self.blocks = [(path, text) for path, text, around, _ in self.found if wrappers.issuperset(around)]
+
+    def wrappers(self) -> set[int]:
+        """The asides that hold the page's only articles or, on pages without
+        articles and without a heading elsewhere, most of its text."""
+        wrappers: set[int] = set()
+        while self.articles and not any(map(wrappers.issuperset, self.articles)):
+            wrappers |= {next(a for a in around if a not in wrappers) for around in self.articles}
+        while not self.articles and not any(heading and wrappers.issuperset(around) for _, _, around, heading in self.found):
+            held = Counter()
+            for _, text, around, _ in self.found:
+                if outer := next((a for a in around if a not in wrappers), None):
+                    held[outer] += len(text)
+            most, size = max(held.items(), key=lambda item: item[1], default=(0, 0))
+            if 2 * size <= sum(len(text) for _, text, _, _ in self.found) or not self.asides[most - 1]:
+                break
+            wrappers.add(most)
+        return wrappers
 
     def end_block(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.blocks.append((tuple(name for tag, name, _ in self.open if tag in CONTAINERS), text))
+                path = tuple(name for tag, name, _ in self.open if tag in CONTAINERS)
+                around = next((a for tag, _, a in reversed(self.open) if a is not None), ())
+                self.found.append((path, text, around, any(tag in HEADINGS for tag, _, _ in self.open)))
             self.text = []
 
-    def is_aside(self, tag: str, words: str) -> bool:
-        if tag in SKIPPED:
+    def is_aside(self, tag: str, about: dict[str, str | None]) -> bool:
+        if tag in BESIDE:
             return True
         if tag in ("html", "body", *ARTICLES):
             return False
-        parts = set(re.split(r"[^a-z]+", words))
+        # Headings have ids made from their texts.
+        keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        if tag != "header" and not any(about.get(k) for k in keys):
+            return False
         within = any(t in ARTICLES for t, _, _ in self.open)
-        return bool(parts & ASIDE_WORDS) or (not within and (tag == "header" or "header" in parts))
+        return names(about, keys, ASIDE_WORDS) or (not within and (tag == "header" or names(about, keys, frozenset(["header"]))))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
@@ -86,9 +132,18 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         about = dict(attrs)
-        words = " ".join(about.get(k) or "" for k in ("class", "id", "role")).lower()
-        hidden = bool(self.open and self.open[-1][2]) or "hidden" in about or self.is_aside(tag, words)
-        self.open.append((tag, ".".join([tag, *sorted({re.sub(r"\d+", "0", c) for c in (about.get("class") or "").lower().split()})]), hidden))
+        around = self.open[-1][2] if self.open else ()
+        if tag in SKIPPED or "hidden" in about:
+            around = None
+        elif around is not None and self.is_aside(tag, about):
+            if tag in INLINE:
+                around = None
+            else:
+                self.asides.append(tag == "form" or tag not in BESIDE | {"header"})
+                around = (*around, len(self.asides))
+        if tag in ARTICLES and around is not None and not names(about, ("class", "id", "role"), ASIDE_WORDS):
+            self.articles.append(around)
+        self.open.append((tag, ".".join([tag, *sorted({re.sub(r"\d+", "0", c) for c in (about.get("class") or "").lower().split()})]), around))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -101,7 +156,7 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open or self.open[-1][2] is not None:
             self.text.append(data)
 
 

@@ -106,6 +106,20 @@ def test_page_text_is_the_article_alone(spark):
     assert [r.text for r in found[6:]] == ["", "plain text", "no container"]
 
 
+def test_wrappers_and_headings_named_like_asides_are_read():
+    def read(html):
+        return [text for _, text in pages.Page(html).blocks]
+
+    whole = "<h1>Title</h1><p>The article's text</p>"
+    for name in ("layout has-sidebar", "post comments-open", "widget"):
+        assert read(f'<nav>Menu</nav><div class="{name}">{whole}</div><footer>us</footer>') == ["Title", "The article's text"]
+        assert read(f'<h1>Site</h1><div class="{name}"><article>{whole}</article></div>')[-2:] == ["Title", "The article's text"]
+    assert read(f'<form id="form">{whole}<div class="site-footer">us</div></form>') == ["Title", "The article's text"]
+    assert read('<article><h2 id="market-share">Market share</h2><h2 id="share">Share</h2><p>Text</article>') == ["Market share", "Share", "Text"]
+    comments = '<div id="comments" class="comments-area"><article class="comment-body">A much longer comment by a reader</article></div>'
+    assert read(f"<div>{whole}</div>{comments}") == read(f"<article>{whole}</article>{comments}") == ["Title", "The article's text"]
+
+
 def test_toxic_texts_are_told_from_examples(spark):
     # Made-up texts: every tenth has one of two invented insults.
     rng = random.Random(2)
