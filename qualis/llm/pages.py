@@ -181,16 +181,13 @@ def container_path(html: pa.Array) -> pa.Array:
 @F.arrow_udf(StringType())
 def text_within(html: pa.Array, path: pa.Array) -> pa.Array:
     """Text of the containers at ``path``, or at the page's own main path if
-    ``path`` is NULL or the page has no text there; one line per block."""
+    ``path`` is NULL or the page has less text there; one line per block."""
 
     def read(html: str, path: str | None) -> str:
         page = Page(html)
-        for wanted in (path, container(page)):
-            if wanted:
-                start = tuple(wanted.split(" "))
-                if lines := [text for at, text in page.blocks if at[: len(start)] == start]:
-                    return "\n".join(lines)
-        return "\n".join(text for _, text in page.blocks)
+        starts = [tuple(wanted.split(" ")) for wanted in (path, container(page)) if wanted]
+        texts = ["\n".join(text for at, text in page.blocks if at[: len(start)] == start) for start in starts]
+        return max(texts, key=len, default="") or "\n".join(text for _, text in page.blocks)
 
     paths = iter(path.to_pylist())
     return pa.array([read(page, next(paths)) for block in blocks(html) for page in strings(block)], pa.string())

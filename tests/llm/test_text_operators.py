@@ -120,6 +120,15 @@ def test_wrappers_and_headings_named_like_asides_are_read():
     assert read(f"<div>{whole}</div>{comments}") == read(f"<article>{whole}</article>{comments}") == ["Title", "The article's text"]
 
 
+def test_pages_of_another_template_keep_their_article(spark):
+    usual = [f'<div class="post"><h1>Title {i}</h1><p>Text {i}</div>' for i in range(5)]
+    other = [f'<div class="post">Caption</div><div class="story"><p>{f"A long story {i}. " * 20}</div>' for i in range(2)]
+    rows = [(i, "https://a.example/x", html) for i, html in enumerate(usual + other)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found[:5]] == [f"Title {i}\nText {i}" for i in range(5)]
+    assert all(r.text.endswith((f"A long story {i}. " * 20).strip()) for i, r in enumerate(found[5:]))
+
+
 def test_toxic_texts_are_told_from_examples(spark):
     # Made-up texts: every tenth has one of two invented insults.
     rng = random.Random(2)
