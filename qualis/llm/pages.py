@@ -1,9 +1,11 @@
-"""Main text of web pages, by what the pages of a host have in common.
-
-Every page names the container that holds most of its text, as a path of tags
-and classes without their numbers. The pages of a host vote on these paths, and
-the text is then taken from the winning container, so that a page whose own
-text is short or odd is still read like its neighbours.
+"""Main text of web pages, less what the pages of a host have in common.
+
+Menus, notices and the like are told by their tags and names. Of the rest, a
+page that marks its article gives the article. Other pages give all their text
+but that of places where the host's pages mostly repeat each other; a place is a
+path of tags and classes without their numbers. So nothing of an article is
+lost, however it is spread over containers, and a page whose own text is short
+is still read like its neighbours.
 """
 
 from __future__ import annotations
@@ -13,9 +15,10 @@ from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from qualis.llm.text import blocks, strings
 
@@ -44,8 +47,10 @@ ASIDE_WORDS = frozenset(
 )
 #: Words that these names are joined with, as in "site-footer" or "comments-area".
 PLACE_WORDS = frozenset("area bar block body bottom box container form global inner left links list main page right section site top wrapper".split())
-#: The least share of a page's text that its container holds.
+#: The least share of a page's text that its marked articles hold, if they alone are to count.
 LEAST_SHARE = 0.7
+#: Beside how many different main texts a text must stand to count as repeated.
+REPEATED = 3
 
 
 def names(about: dict[str, str | None], keys: tuple[str, ...], wanted: frozenset[str]) -> bool:
@@ -160,37 +165,56 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def container(page: Page) -> str | None:
-    """The innermost container, or else the article, that holds most of the text."""
-    held: dict[tuple[str, ...], int] = {}
+def in_article(path: tuple[str, ...]) -> bool:
+    return any(name.split(".")[0] in ARTICLES for name in path)
+
+
+def article(blocks: list[tuple[tuple[str, ...], str]]) -> list[str] | None:
+    """The blocks of the marked articles, if they hold most of the text."""
+    marked = [text for path, text in blocks if in_article(path)]
+    return marked if marked and sum(map(len, marked)) >= LEAST_SHARE * sum(len(text) for _, text in blocks) else None
+
+
+def places(page: Page) -> list[dict[str, str | int]]:
+    """Every place outside marked articles, with hashes of its text and of the
+    page's longest text in one place; none if the page's article is marked."""
+    if article(page.blocks):
+        return []
+    texts: dict[tuple[str, ...], str] = {}
     for path, text in page.blocks:
-        for depth in range(1, len(path) + 1):
-            held[path[:depth]] = held.get(path[:depth], 0) + len(text)
-            if path[depth - 1].split(".")[0] in ARTICLES:
-                break
-    least = LEAST_SHARE * sum(len(text) for _, text in page.blocks)
-    return max((" ".join(path) for path, n in held.items() if n >= least), key=lambda path: (path.count(" "), path), default=None)
+        texts[path] = f"{texts[path]}\n{text}" if path in texts else text
+    hashes = {path: xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1 for path, text in texts.items()}
+    main = hashes[max(texts, key=lambda path: (len(texts[path]), path))] if texts else 0
+    return [{"place": " ".join(path), "text": found, "main": main} for path, found in hashes.items() if not in_article(path)]
 
 
-@F.arrow_udf(StringType())
-def container_path(html: pa.Array) -> pa.Array:
-    """Path of the container with a page's main text; NULL if it has no text."""
-    return pa.array([container(Page(page)) for block in blocks(html) for page in strings(block)], pa.string())
+@F.arrow_udf(ArrayType(StructType().add("place", StringType()).add("text", LongType()).add("main", LongType())))
+def page_places(html: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("place", pa.string()), ("text", pa.int64()), ("main", pa.int64())]))
+    return pa.array([places(Page(page)) for block in blocks(html) for page in strings(block)], kind)
 
 
 @F.arrow_udf(StringType())
-def text_within(html: pa.Array, path: pa.Array) -> pa.Array:
-    """Text of the containers at ``path``, or at the page's own main path if
-    ``path`` is NULL or the page has less text there; one line per block."""
+def text_outside(html: pa.Array, repeated: pa.Array) -> pa.Array:
+    """A page's article, or else its text outside the ``repeated`` places (all
+    of it if there is no other); one line per block."""
+
+    def read(html: str, repeated: list[str] | None) -> str:
+        found = Page(html).blocks
+        if repeated:
+            found = [(path, text) for path, text in found if " ".join(path) not in repeated] or found
+        return "\n".join(article(found) or [text for _, text in found])
+
+    lists = iter(repeated)
+    return pa.array([read(page, next(lists).as_py()) for block in blocks(html) for page in strings(block)], pa.string())
 
-    def read(html: str, path: str | None) -> str:
-        page = Page(html)
-        starts = [tuple(wanted.split(" ")) for wanted in (path, container(page)) if wanted]
-        texts = ["\n".join(text for at, text in page.blocks if at[: len(start)] == start) for start in starts]
-        return max(texts, key=len, default="") or "\n".join(text for _, text in page.blocks)
 
-    paths = iter(path.to_pylist())
-    return pa.array([read(page, next(paths)) for block in blocks(html) for page in strings(block)], pa.string())
+def repeated_places(found: DataFrame) -> DataFrame:
+    """Per ``_host``, the places (``_repeated``) where most pages have a text
+    that also stands beside other main texts. Copies of a page don't count."""
+    texts = found.groupBy("_host", "place", "text", "main").count().groupBy("_host", "place", "text").agg(F.sum("count").alias("n"), F.count("*").alias("mains"))
+    share = F.sum(F.when(F.col("mains") >= REPEATED, F.col("n")).otherwise(0)) / F.sum("n")
+    return texts.groupBy("_host", "place").agg(share.alias("share")).where("share > 0.5").groupBy("_host").agg(F.collect_list("place").alias("_repeated"))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -198,11 +222,10 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     article's blocks in page order, one per line, white space within a block
     turned into single spaces.
 
-    The host's most voted path counts; of equally voted ones, the longest.
-    Pages without a host use their own. NULL, empty and textless pages give an
-    empty text; repeated pages stay."""
+    Pages without a host, and those of hosts with fewer than three different
+    pages, keep all text outside menus, notices and the like. NULL, empty and
+    textless pages give an empty text; repeated pages stay."""
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("_host")
-    votes = pages.select(host, container_path(html).alias("_path")).where("_host != '' AND _path IS NOT NULL").groupBy("_host", "_path").count()
-    best = F.max(F.struct("count", F.length("_path").alias("size"), "_path"))["_path"].alias("_path")
-    found = pages.drop("text").withColumn("_host", host).join(votes.groupBy("_host").agg(best), "_host", "left")
-    return found.withColumn("text", text_within(html, "_path")).drop("_host", "_path")
+    found = pages.select(host, F.explode(page_places(html)).alias("_at")).where("_host != ''").select("_host", "_at.*")
+    read = pages.drop("text").withColumn("_host", host).join(repeated_places(found), "_host", "left")
+    return read.withColumn("text", text_outside(html, "_repeated")).drop("_host", "_repeated")

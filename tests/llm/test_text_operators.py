@@ -129,6 +129,16 @@ def test_pages_of_another_template_keep_their_article(spark):
     assert all(r.text.endswith((f"A long story {i}. " * 20).strip()) for i, r in enumerate(found[5:]))
 
 
+def test_headings_and_intros_outside_the_main_container_stay(spark):
+    page = '<div class="top">All about gardens, every day</div><div class="post"><h1>Title {0}</h1><p>Intro {0}</p><div class="entry"><p>{1}</div></div>'
+    stories = [f"Story {i}. " * (1 if i == 5 else 30) for i in range(6)]
+    rows = [(i, "https://a.example/x", page.format(i, story)) for i, story in enumerate(stories)]
+    copies = [(i, "https://b.example/x", page.format(0, stories[0])) for i in range(6, 10)]
+    found = pages.main_text(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found[:6]] == [f"Title {i}\nIntro {i}\n{story.strip()}" for i, story in enumerate(stories)]
+    assert all(r.text == f"All about gardens, every day\n{found[0].text}" for r in found[6:])
+
+
 def test_toxic_texts_are_told_from_examples(spark):
     # Made-up texts: every tenth has one of two invented insults.
     rng = random.Random(2)
