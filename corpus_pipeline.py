@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.llm import bpe, contamination, simhash, toxicity
+from qualis.llm.components import connected
 from qualis.llm.jobs import documents, tokenizer_definition
-from qualis.session import new_work_dir
+from qualis.session import checkpointed, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,10 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Texts without words count as one group. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    Texts without words count as one group. Documents without an id stay. Rows
+    are told apart by their place in the files that ``docs`` is read from, so
+    one row of each group stays even if ids are repeated."""
+    row = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    prints = checkpointed(docs.where("doc_id IS NOT NULL").select("doc_id", *row, simhash.fingerprint("text").alias("node")))
+    first = F.min(F.struct("doc_id", "_file", "_row")).alias("first")
+    firsts = prints.groupBy("node").agg(first)
+    groups = connected(simhash.links(firsts.select("node", F.col("node").alias("fingerprint"))))
+    kept = firsts.join(groups, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first")).select("first.*")
+    copies = prints.join(kept, ["_file", "_row"], "left_anti").select("_file", "_row")
+    return docs.select("*", *row).join(copies, ["_file", "_row"], "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
