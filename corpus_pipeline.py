@@ -50,9 +50,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' token ids (``ids``, ``n_tokens``) in place of their texts."""
-    ids = docs.select("doc_id", "lang", "source", bpe.encode("text", tokenizer_definition("byte_bpe_50k.json")).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    """The documents' token ids (``ids``, ``n_tokens``) in place of their texts,
+    with the SHA-256 of the text decoded from them (``decoded_sha256``), which
+    is that of the document's text if nothing was lost."""
+    definition = tokenizer_definition("byte_bpe_50k.json")
+    ids = docs.select("doc_id", "lang", "source", bpe.encode("text", definition).alias("ids"))
+    return ids.select("*", F.size("ids").alias("n_tokens"), F.sha2(bpe.decode("ids", definition), 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
+from hashlib import sha256
+
 import corpus_pipeline
 
 
@@ -15,3 +17,11 @@ def test_one_row_of_each_group_stays_if_ids_repeat(spark, scratch):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, one), (1, one), (2, two), (4, three), (5, "")]
+
+
+def test_encoded_documents_tell_what_they_decode_to(spark, scratch):
+    texts = ["Plain words, and 12 numbers.", "é中 \n\t<|endoftext|>", "", None]
+    docs = stored(spark, scratch, [(i, text, "en", "s") for i, text in enumerate(texts)])
+    found = corpus_pipeline.encode(spark, docs, scratch).orderBy("doc_id").collect()
+    assert [r.decoded_sha256 for r in found] == [sha256((text or "").encode()).hexdigest() for text in texts]
+    assert all(r.n_tokens == len(r.ids) for r in found)
