@@ -10,6 +10,9 @@
 * ``sharding``       - shards that keep the mixture of sources
 * ``licenses``       - licence notices, also misspelt ones
 * ``contamination``  - benchmark passages in training documents
+* ``piece_bpe``      - encoding and decoding with sentencepiece models
+* ``whitening``      - embeddings along their strongest directions (``eigen`` finds these)
+* ``spelling``       - words that are a single letter apart, and their usual forms
 
 ``jobs`` applies each of them to the tables of a folder.
 """

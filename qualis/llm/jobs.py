@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.llm import bpe, contamination, licenses, pages, sharding, simhash, token_counts, token_files, toxicity
+from qualis.llm import bpe, contamination, licenses, pages, piece_bpe, sharding, simhash, token_counts, token_files, toxicity, whitening
 from qualis.session import new_work_dir
 
 #: The id that ends each document in token files.
@@ -128,3 +128,20 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         F.exists("matches", lambda m: m["exact"]).alias("contaminated"),
         F.exists("matches", lambda m: ~m["exact"]).alias("near_match"),
     )
+
+
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Sentencepiece ids of every document, begin and end ids included, and the text decoded from them."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    ids = documents(spark, root).select("doc_id", piece_bpe.encode("text", model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(piece_bpe.as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(piece_bpe.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along its table's four strongest directions, scaled to variance 1."""
+    return whitening.whitened_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
