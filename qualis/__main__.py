@@ -11,6 +11,11 @@ Commands:
 * ``profile-landing PATH`` - profiles every CSV file of a folder or glob on
   its own; ``--out`` writes one partition per source, ``--jdbc-url`` /
   ``--jdbc-table`` append the rows to a database table.
+* ``profile SOURCE_TYPE SOURCE TARGET_TYPE TARGET`` - profiles a folder of CSV
+  files (``csv``), a folder of workbooks (``excel``) or a database table
+  (``sql``: a JDBC URL and ``--table``), and writes a report section per source
+  (``excel``: a folder) or appends rows to a database table (``sql``: a JDBC URL
+  and ``--target-table``).
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from qualis.plans import landing, quality
+from qualis.plans import any_source, landing, quality
 from qualis.sources import config
 from qualis.sources.catalog import bind_tables
 
@@ -43,6 +48,15 @@ def _profile_landing(spark: SparkSession, args) -> None:
     print(f"profiled {prof.select('source_name').distinct().count()} sources")
 
 
+def _profile(spark: SparkSession, args) -> None:
+    props = {"driver": args.driver} if args.driver else None
+    prof = any_source.profile_source(
+        spark, args.source_type, args.source, args.target_type, args.target, table=args.table, target_table=args.target_table,
+        properties=props, target_properties=props, partition_column=args.partition_column,
+    )
+    print(f"profiled {prof.select('source_name').distinct().count()} sources")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="qualis")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -58,9 +72,18 @@ def main(argv: list[str] | None = None) -> int:
     prof.add_argument("--jdbc-url", default=None)
     prof.add_argument("--jdbc-table", default=None)
     prof.add_argument("--jdbc-driver", default=None)
+    some = sub.add_parser("profile", help="profile CSV files, workbooks or a database table")
+    some.add_argument("source_type", choices=any_source.SOURCE_TYPES)
+    some.add_argument("source", help="folder of files, or JDBC URL")
+    some.add_argument("target_type", choices=any_source.TARGET_TYPES)
+    some.add_argument("target", help="folder of the report, or JDBC URL")
+    some.add_argument("--table", default=None)
+    some.add_argument("--partition-column", default=None)
+    some.add_argument("--target-table", default="PROFILES")
+    some.add_argument("--driver", default=None, help="JDBC driver class")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"qualis {args.command}").getOrCreate()
-    {"quality-run": _quality_run, "profile-landing": _profile_landing}[args.command](spark, args)
+    {"quality-run": _quality_run, "profile-landing": _profile_landing, "profile": _profile}[args.command](spark, args)
     return 0
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 # Cell texts that count as a missing value in landed CSV files, compared
 # exactly (case included), whether the field was quoted or not.
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "None", "-NaN", "<NA>")
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -24,6 +27,17 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
+def sql_type(dtype: T.DataType) -> str:
+    """The type as SQL text, with the names of struct fields quoted."""
+    if isinstance(dtype, T.StructType):
+        return f"struct<{','.join(f'{quote(f.name)}:{sql_type(f.dataType)}' for f in dtype.fields)}>"
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{sql_type(dtype.elementType)}>"
+    if isinstance(dtype, T.MapType):
+        return f"map<{sql_type(dtype.keyType)},{sql_type(dtype.valueType)}>"
+    return dtype.simpleString()
+
+
 def is_float(dtype: T.DataType) -> bool:
     return isinstance(dtype, FLOAT_TYPES)
 

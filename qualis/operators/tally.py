@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualis.functions.values import groupable, has_range, value_text_sql
+from qualis.functions.values import groupable, has_range, sql_type, value_text_sql
 
 OUTCOMES = "o"
 COUNT = "n"
@@ -144,9 +144,9 @@ def tally(
         slot = sql_case("_gid", {g: s for s, g in gid_of_slot.items()})
         exprs = list(by_names) + [f"CAST({slot} AS INT) AS {SLOT}"]
         for i in range(n_values):
-            exprs.append(value_col(i) if i in chunk else f"CAST(NULL AS {fields[value_col(i)].simpleString()}) AS {value_col(i)}")
+            exprs.append(value_col(i) if i in chunk else f"CAST(NULL AS {sql_type(fields[value_col(i)])}) AS {value_col(i)}")
         if rules:
-            exprs.append(OUTCOMES if k == 0 else f"CAST(NULL AS {fields[OUTCOMES].simpleString()}) AS {OUTCOMES}")
+            exprs.append(OUTCOMES if k == 0 else f"CAST(NULL AS {sql_type(fields[OUTCOMES])}) AS {OUTCOMES}")
         exprs.append(COUNT)
         parts.append(counted.selectExpr(*exprs))
     out = parts[0]
@@ -162,10 +162,10 @@ def _typed_tally(base: DataFrame, by_names: list[str], dtypes: list[T.DataType],
     value is projected back to ``v{slot}``."""
     kinds: list[str] = []
     for d in dtypes:
-        if d.simpleString() not in kinds:
-            kinds.append(d.simpleString())
+        if sql_type(d) not in kinds:
+            kinds.append(sql_type(d))
     field_of = {k: f"k{j}" for j, k in enumerate(kinds)}
-    typed = [(field_of[k], k) for k in kinds] + ([(OUTCOMES, outcome_type.simpleString())] if n_rules else [])
+    typed = [(field_of[k], k) for k in kinds] + ([(OUTCOMES, sql_type(outcome_type))] if n_rules else [])
 
     def entry(slot: int, source: str | None, target: str | None) -> str:
         parts = [f"'{SLOT}', {slot}"]
@@ -173,7 +173,7 @@ def _typed_tally(base: DataFrame, by_names: list[str], dtypes: list[T.DataType],
             parts.append(f"'{name}', {source if name == target else f'CAST(NULL AS {kind})'}")
         return f"named_struct({', '.join(parts)})"
 
-    entries = [entry(i, value_col(i), field_of[d.simpleString()]) for i, d in enumerate(dtypes)]
+    entries = [entry(i, value_col(i), field_of[sql_type(d)]) for i, d in enumerate(dtypes)]
     if n_rules:
         entries.append(entry(len(dtypes), OUTCOMES, OUTCOMES))
     exploded = base.select(*by_names, F.expr(f"inline(array({', '.join(entries)}))"))
@@ -181,7 +181,7 @@ def _typed_tally(base: DataFrame, by_names: list[str], dtypes: list[T.DataType],
     counted = exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias(COUNT))
     exprs = list(by_names) + [SLOT]
     for i, d in enumerate(dtypes):
-        exprs.append(f"IF({SLOT} = {i}, {field_of[d.simpleString()]}, CAST(NULL AS {d.simpleString()})) AS {value_col(i)}")
+        exprs.append(f"IF({SLOT} = {i}, {field_of[sql_type(d)]}, CAST(NULL AS {sql_type(d)})) AS {value_col(i)}")
     if n_rules:
         exprs.append(OUTCOMES)
     exprs.append(COUNT)

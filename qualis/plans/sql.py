@@ -7,6 +7,7 @@ table names; the tests compare every job with its statement.
 from __future__ import annotations
 
 from qualis.operators.integrity import ORPHAN_CLAIMS_SQL
+from qualis.operators.outliers import NUMERIC_OUTLIERS_SQL
 from qualis.operators.profile import NULL_COUNT_SQL, NUMERIC_RANGE_SQL
 from qualis.plans.jobs import COMPLETENESS_BY_MONTH_SQL
 from qualis.sources.config import (
@@ -29,6 +30,7 @@ def oracle_queries() -> dict[str, str]:
         "header_groups": HEADER_GROUPS_SQL,
         "null_count": NULL_COUNT_SQL,
         "numeric_range": NUMERIC_RANGE_SQL,
+        "numeric_outliers": NUMERIC_OUTLIERS_SQL,
         "orphan_claims": ORPHAN_CLAIMS_SQL,
         "completeness_by_month": COMPLETENESS_BY_MONTH_SQL,
     }
