@@ -1,11 +1,12 @@
-"""Main text of web pages, less what the pages of a host have in common.
-
-Menus, notices and the like are told by their tags and names. Of the rest, a
-page that marks its article gives the article. Other pages give all their text
-but that of places where the host's pages mostly repeat each other; a place is a
-path of tags and classes without their numbers. So nothing of an article is
-lost, however it is spread over containers, and a page whose own text is short
-is still read like its neighbours.
+"""Main text of web pages, by the container that a host's pages agree on.
+
+Menus, notices and the like are told by their tags and names. Of the rest, each
+page scores its containers by the text in them and names the innermost one with
+most of it. The pages of a host vote on these containers' paths of tags and
+classes (without numbers). From the winner, the host's path climbs outwards as
+long as the text that this adds differs from page to page, as headings and
+introductions do, and stops before text that the host repeats. Every page is
+then read again at its host's path, unless its own container holds much more.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from qualis.llm.text import blocks, strings
 
@@ -46,9 +47,14 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 #: Words that these names are joined with, as in "site-footer" or "comments-area".
-PLACE_WORDS = frozenset("area bar block body bottom box container form global inner left links list main page right section site top wrapper".split())
-#: The least share of a page's text that its marked articles hold, if they alone are to count.
+PLACE_WORDS = frozenset("area articles bar block body bottom box container form global inner left links list main page posts reader readers right section site stories top user wrapper".split())
+#: The share of the text around it that a container must hold to be preferred to it.
 LEAST_SHARE = 0.7
+#: The least share of its own container's text that a page must have at its
+#: host's path, if that lies within the container, to be read there.
+AGREEING = 1 / 3
+#: Copies of each host's path, so that no task gets all pages of a host.
+SALTS = 64
 #: Beside how many different main texts a text must stand to count as repeated.
 REPEATED = 3
 
@@ -165,67 +171,114 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def in_article(path: tuple[str, ...]) -> bool:
-    return any(name.split(".")[0] in ARTICLES for name in path)
+def held(blocks: list[tuple[tuple[str, ...], str]], container: tuple[str, ...]) -> list[str]:
+    """The blocks of text in a container."""
+    return [text for path, text in blocks if path[: len(container)] == container]
 
 
-def article(blocks: list[tuple[tuple[str, ...], str]]) -> list[str] | None:
-    """The blocks of the marked articles, if they hold most of the text."""
-    marked = [text for path, text in blocks if in_article(path)]
-    return marked if marked and sum(map(len, marked)) >= LEAST_SHARE * sum(len(text) for _, text in blocks) else None
+def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
+    """The innermost container that holds most of the text around it."""
+    best: tuple[str, ...] = ()
+    while True:
+        scores: Counter[tuple[str, ...]] = Counter()
+        for path, text in blocks:
+            if len(path) > len(best) and path[: len(best)] == best:
+                scores[path[: len(best) + 1]] += len(text)
+        inner, score = max(scores.items(), key=lambda item: item[1], default=((), 0))
+        if not score or score < LEAST_SHARE * sum(map(len, held(blocks, best))):
+            return best
+        best = inner
 
 
-def places(page: Page) -> list[dict[str, str | int]]:
-    """Every place outside marked articles, with hashes of its text and of the
-    page's longest text in one place; none if the page's article is marked."""
-    if article(page.blocks):
-        return []
-    texts: dict[tuple[str, ...], str] = {}
-    for path, text in page.blocks:
-        texts[path] = f"{texts[path]}\n{text}" if path in texts else text
-    hashes = {path: xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1 for path, text in texts.items()}
-    main = hashes[max(texts, key=lambda path: (len(texts[path]), path))] if texts else 0
-    return [{"place": " ".join(path), "text": found, "main": main} for path, found in hashes.items() if not in_article(path)]
+def outermost(container: tuple[str, ...]) -> int:
+    """How far outwards the text can be looked for: to the marked article that
+    the container is in, else to the whole page."""
+    return next((i + 1 for i, name in enumerate(container) if name.split(".")[0] in ARTICLES), 0)
 
 
-@F.arrow_udf(ArrayType(StructType().add("place", StringType()).add("text", LongType()).add("main", LongType())))
-def page_places(html: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("place", pa.string()), ("text", pa.int64()), ("main", pa.int64())]))
-    return pa.array([places(Page(page)) for block in blocks(html) for page in strings(block)], kind)
+def digest(texts: list[str]) -> int | None:
+    return xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "replace")) >> 1 if texts else None
 
 
-@F.arrow_udf(StringType())
-def text_outside(html: pa.Array, repeated: pa.Array) -> pa.Array:
-    """A page's article, or else its text outside the ``repeated`` places (all
-    of it if there is no other); one line per block."""
+def votes(page: Page) -> list[dict[str, str | int | None]]:
+    """The page's best container and those around it, innermost first: path,
+    hash of the text that each adds to the one before (None if nothing), and
+    hash of the best container's text. None for a page without text."""
+    if not page.blocks:
+        return []
+    best = best_container(page.blocks)
+    inner = held(page.blocks, best)
+    main, found = digest(inner), [{"path": " ".join(best), "added": None, "main": digest(inner), "best": True}]
+    for size in range(len(best) - 1, outermost(best) - 1, -1):
+        added = [text for path, text in page.blocks if path[:size] == best[:size] and path[: size + 1] != best[: size + 1]]
+        found.append({"path": " ".join(best[:size]), "added": digest(added), "main": main, "best": False})
+    return found
 
-    def read(html: str, repeated: list[str] | None) -> str:
-        found = Page(html).blocks
-        if repeated:
-            found = [(path, text) for path, text in found if " ".join(path) not in repeated] or found
-        return "\n".join(article(found) or [text for _, text in found])
 
-    lists = iter(repeated)
-    return pa.array([read(page, next(lists).as_py()) for block in blocks(html) for page in strings(block)], pa.string())
+VOTE = StructType().add("path", StringType()).add("added", LongType()).add("main", LongType()).add("best", BooleanType())
 
 
-def repeated_places(found: DataFrame) -> DataFrame:
-    """Per ``_host``, the places (``_repeated``) where most pages have a text
-    that also stands beside other main texts. Copies of a page don't count."""
-    texts = found.groupBy("_host", "place", "text", "main").count().groupBy("_host", "place", "text").agg(F.sum("count").alias("n"), F.count("*").alias("mains"))
-    share = F.sum(F.when(F.col("mains") >= REPEATED, F.col("n")).otherwise(0)) / F.sum("n")
-    return texts.groupBy("_host", "place").agg(share.alias("share")).where("share > 0.5").groupBy("_host").agg(F.collect_list("place").alias("_repeated"))
+@F.arrow_udf(ArrayType(VOTE))
+def page_votes(html: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("path", pa.string()), ("added", pa.int64()), ("main", pa.int64()), ("best", pa.bool_())]))
+    return pa.array([votes(Page(page)) for block in blocks(html) for page in strings(block)], kind)
 
 
-def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``pages`` with the column ``text`` (replaced if there is one): the
-    article's blocks in page order, one per line, white space within a block
-    turned into single spaces.
+@F.arrow_udf(StringType())
+def text_at(html: pa.Array, winners: pa.Array) -> pa.Array:
+    """A page's text at its host's path, or in its own best container if that
+    holds much more or there is no such path; one line per block."""
+
+    def read(html: str, winner: str | None) -> str:
+        found = Page(html).blocks
+        best = best_container(found)
+        path = tuple(winner.split()) if winner is not None else ()
+        agreed = held(found, path) if winner is not None else []
+        # Beside the host's path, the container with more text counts.
+        least = AGREEING if path[: len(best)] == best else 1
+        if sum(map(len, agreed)) < least * sum(map(len, held(found, best))) or not agreed:
+            agreed = held(found, best[: outermost(best)])
+        return "\n".join(agreed)
+
+    paths = iter(winners)
+    return pa.array([read(page, next(paths).as_py()) for block in blocks(html) for page in strings(block)], pa.string())
+
+
+def winning_paths(found: DataFrame) -> DataFrame:
+    """``_host`` and ``_winner``, the path that its pages are to be read at.
+
+    Copies of a page vote once. Text is repeated if it stands beside several
+    different main texts; a path is climbed to unless most of the pages that
+    it would add text to would get such text."""
+    texts = found.groupBy("_host", "path", "best", "added", "main").count().groupBy("_host", "path", "best", "added").agg(F.sum("count").alias("n"), F.count("*").alias("mains"))
+    repeated = F.sum(F.when(F.col("added").isNotNull() & (F.col("mains") >= REPEATED), F.col("n")).otherwise(0))
+    fresh = F.sum(F.when(F.col("added").isNotNull() & (F.col("mains") < REPEATED), F.col("n")).otherwise(0))
+    paths = texts.groupBy("_host", "path").agg(F.sum(F.when(F.col("best"), F.col("mains")).otherwise(0)).alias("votes"), (repeated > fresh).alias("stops"))
+    first = paths.where("votes > 0").groupBy("_host").agg(F.max(F.struct("votes", "path"))["path"].alias("first"))
+    names = F.filter(F.split("first", " "), lambda name: name != "")
+    # Every path from the winner outwards, with its length, down to the marked article if there is one.
+    least = F.array_position(F.transform(names, lambda name: F.split_part(name, F.lit("."), F.lit(1)).isin(*ARTICLES)), F.lit(True)).cast("int")
+    around = first.select("_host", F.explode(F.transform(F.sequence(least, F.size(names)), lambda n: F.struct(n.alias("size"), F.array_join(F.slice(names, F.lit(1), n), " ").alias("path")))).alias("at"), F.size(names).alias("deepest"))
+    known = around.select("_host", "at.*", "deepest").join(paths.select("_host", "path", "stops"), ["_host", "path"], "left")
+    # The longest path that may not be climbed to ends the way.
+    ends = known.groupBy("_host").agg(F.max(F.when(F.col("stops") & (F.col("size") < F.col("deepest")), F.col("size"))).alias("end"))
+    open_paths = known.join(ends, "_host").where("end IS NULL OR size > end")
+    return open_paths.groupBy("_host").agg(F.min(F.struct("size", "path"))["path"].alias("_winner"))
 
-    Pages without a host, and those of hosts with fewer than three different
-    pages, keep all text outside menus, notices and the like. NULL, empty and
-    textless pages give an empty text; repeated pages stay."""
+
+def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``pages`` with the column ``text`` (replaced if there is one): the main
+    text's blocks in page order, one per line, white space within a block turned
+    into single spaces.
+
+    Pages without a host are read at their own container, and at all that is
+    around it. NULL, empty and textless pages give an empty text; repeated pages
+    stay. Hosts of any size are read by many tasks: each row goes with one of
+    ``SALTS`` copies of its host's path."""
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("_host")
-    found = pages.select(host, F.explode(page_places(html)).alias("_at")).where("_host != ''").select("_host", "_at.*")
-    read = pages.drop("text").withColumn("_host", host).join(repeated_places(found), "_host", "left")
-    return read.withColumn("text", text_outside(html, "_repeated")).drop("_host", "_repeated")
+    found = pages.select(host, F.explode(page_votes(html)).alias("_at")).where("_host != ''").select("_host", "_at.*")
+    winners = winning_paths(found).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(url, html), F.lit(SALTS)).cast("int").alias("_salt")
+    rows = pages.select(F.struct(*[c for c in pages.columns if c != "text"]).alias("_row"), F.col(html).alias("_html"), host, salt)
+    read = rows.join(winners, ["_host", "_salt"], "left")
+    return read.select("_row.*", text_at("_html", "_winner").alias("text"))
