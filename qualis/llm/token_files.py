@@ -107,7 +107,7 @@ def write(docs: DataFrame, path: str, definition: str, end: int, id: str = "doc_
     """Write ``doc_id`` and ``tokens`` of all documents to new ORC files under
     ``path``, in ascending id order across and within files. NULL ids come
     first; documents that share an id are ordered by text."""
-    ordered = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("body")).repartitionByRange("doc_id", "body").sortWithinPartitions("doc_id", "body")
+    ordered = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("body")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "body")
     ordered.select("doc_id", encode("body", definition, end).alias("tokens")).write.options(**ORC_OPTIONS).orc(path)
 
 
