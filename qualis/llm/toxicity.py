@@ -24,7 +24,10 @@ from qualis.llm.text import blocks, letter_words, utf8
 MODELS, MOST_TOXIC, MOST_UNLABELLED = 3, 2_000, 10_000
 #: Features that a classifier weighs at most, and by how many standard errors toxic texts must have each more often.
 FEATURES, LEAST_EXCESS = 1_000, 4.0
-ROUNDS, STEP, DECAY = 150, 0.05, 3e-4
+ROUNDS, STEP, DECAY = 300, 0.05, 1e-4
+#: Texts with more features than this count each one for less, so that the few
+#: that any long text has by chance don't add up.
+USUAL = 400
 
 
 def features(text: bytes) -> set[bytes]:
@@ -33,6 +36,11 @@ def features(text: bytes) -> set[bytes]:
     return words | {w[:4] + b"-" for w in words if len(w) > 4} | {w[:5] + b"-" for w in words if len(w) > 5}
 
 
+def share(found: set[bytes]) -> float:
+    """What each of a text's features counts for."""
+    return min(1.0, (USUAL / max(1, len(found))) ** 0.5)
+
+
 def telling(toxic: list[bytes], unlabelled: list[bytes]) -> list[bytes]:
     """The features that toxic texts have far more often than chance explains."""
     inside = Counter(chain.from_iterable(map(features, toxic)))
@@ -51,24 +59,29 @@ def fit(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> dict[bytes
     """Weights of a logistic classifier; that of the empty feature is its offset."""
     names = telling(toxic, unlabelled)
     number = {name: i for i, name in enumerate(names)}
-    found = [[number[f] for f in features(text) & number.keys()] for text in toxic + unlabelled]
+    found, counts = [], []
+    for text in toxic + unlabelled:
+        all_features = features(text)
+        found.append([number[f] for f in all_features & number.keys()])
+        counts.append(share(all_features))
     row = np.repeat(np.arange(len(found)), list(map(len, found)))
+    count = np.array(counts)[row]
     column = np.array([i for text in found for i in text], np.int64)
     positive = np.arange(len(found)) < len(toxic)
-    share = np.where(positive, prior / max(1, len(toxic)), 1 / max(1, len(unlabelled)))
+    weight = np.where(positive, prior / max(1, len(toxic)), 1 / max(1, len(unlabelled)))
     weights = np.append(np.zeros(len(names)), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, ROUNDS + 1):
-        z = weights[-1] + np.bincount(row, weights[column], len(found))
+        z = weights[-1] + np.bincount(row, weights[column] * count, len(found))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        as_clean = np.logaddexp(0, z) * share
+        as_clean = np.logaddexp(0, z) * weight
         # Each text's slope in the risk of the clean part; if that is negative, it is driven back up.
-        slope = np.where(positive, -p, p) * share
+        slope = np.where(positive, -p, p) * weight
         if as_clean[~positive].sum() >= as_clean[positive].sum():
-            slope += np.where(positive, p - 1, 0) * share
+            slope += np.where(positive, p - 1, 0) * weight
         else:
             slope = -slope
-        gradient = np.append(np.bincount(column, slope[row], len(names)) + DECAY * weights[:-1], slope.sum())
+        gradient = np.append(np.bincount(column, slope[row] * count, len(names)) + DECAY * weights[:-1], slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights = weights - STEP * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return dict(zip([*names, b""], weights.tolist(), strict=True))
@@ -111,7 +124,8 @@ def score(text: Column | str, weights: dict[bytes, float]) -> Column:
     @F.arrow_udf("double")
     def toxic(column: pa.Array) -> pa.Array:
         telling = weights.keys() - {b""}
-        z = [weights[b""] + sum(map(weights.__getitem__, features(data) & telling)) for block in blocks(column) for data in utf8(block)]
+        found = (features(data) for block in blocks(column) for data in utf8(block))
+        z = [weights[b""] + share(names) * sum(map(weights.__getitem__, names & telling)) for names in found]
         return pa.array(1 / (1 + np.exp(-np.array(z))), pa.float64())
 
     return toxic(text)

@@ -155,3 +155,27 @@ def test_toxic_texts_are_told_from_examples(spark):
 def test_words_are_split_at_white_space_only():
     assert token_files.words("A\x1cb c") == ["A\x1cb", "c"]
     assert not re.search(r"\s", "".join(token_files.words(" a　b\n")))
+
+
+def test_hosts_agree_on_marked_and_unmarked_articles(spark):
+    aside = '<div class="related-posts">Read this too</div><div class="reader-comments"><p>A reader\'s long comment on all of this</div>'
+    marked = '<div class="teaser">Today: {0}</div><article><h1>Title {0}</h1><div class="text"><p>Text {0} of some length</div></article>' + aside
+    # A host of a second template, whose story stands in several containers, and one with columns that the operator uses itself.
+    split = '<div class="note">Written by the staff of this site</div><div class="a"><h1>Title {0}</h1></div><div class="b">Part {0} one, which is long</div><div class="c">Part {0} two, which is long</div>'
+    rows = [(i, "https://a.example", marked.format(i), "x") for i in range(5)] + [(i, "https://b.example", split.format(i), "x") for i in range(5, 10)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string, _host string")).orderBy("page_id").collect()
+    assert [r.text for r in found[:5]] == [f"Title {i}\nText {i} of some length" for i in range(5)]
+    assert all(r.text.endswith(f"Title {r.page_id}\nPart {r.page_id} one, which is long\nPart {r.page_id} two, which is long") for r in found[5:])
+    assert found[0]._host == "x" and pages.main_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+def test_long_clean_texts_are_no_more_toxic_than_short_ones(spark):
+    # Made-up texts: invented insults in toxic ones, of which long clean ones have one by chance.
+    rng = random.Random(3)
+    words, insults = [f"word{i}" for i in range(3_000)], [f"insult{chr(97 + i) * 6}" for i in range(20)]
+    rows = [(i, " ".join(rng.choices(words, k=60) + (rng.choices(insults, k=4) if i % 10 == 0 else []))) for i in range(2_000)]
+    rows += [(i, " ".join(rng.choices(words, k=20_000) + rng.choices(insults, k=1))) for i in range(3_001, 3_010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1_000)], "doc_id long, toxic int")
+    scores = docs.where("doc_id >= 1000").select("doc_id", toxicity.score("text", toxicity.train(docs, labels)).alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id < 3_000 and r.doc_id % 10 == 0) for r in scores)
