@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from qualis.operators.validation import validate
-from qualis.plans import jobs
+from qualis.plans import explore, jobs
 from qualis.plans.sql import oracle_queries
 from qualis.sources import config
 from tests.conftest import tables
@@ -35,6 +35,7 @@ def test_jobs_match_duckdb_sql(spark, name, sf):
         "numeric_range": jobs.numeric_range,
         "orphan_claims": jobs.orphan_claims,
         "completeness_by_month": jobs.completeness_by_month,
+        "numeric_outliers": explore.numeric_outliers,
     }[name]
     got = rows_of(job(spark, tables(sf)))
     expected = sorted((tuple(r) for r in duck(sf).execute(oracle_queries()[name]).fetchall()), key=repr)
