@@ -60,7 +60,7 @@ class BytePairs:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)[self.ranks]
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else None
         self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.held, self.most = 0, CACHE_BYTES
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and how many each word has."""
@@ -103,7 +103,7 @@ class BytePairs:
 
     def ids(self, parts: list[str]) -> list[bytes]:
         """Ids of special tokens and pieces of text, as little-endian 32-bit integers."""
-        if self.held > CACHE_BYTES or not self.known:
+        if self.held > self.most or not self.known:
             self.known = {name: np.array([i], "<i4").tobytes() for name, i in self.special.items()}
             self.held = 0
         found = list(map(self.known.get, parts))
@@ -135,15 +135,17 @@ def vocabulary(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def encode(text: Column | str, definition: str) -> Column:
+def encode(text: Column | str, definition: str, cache_bytes: int = CACHE_BYTES) -> Column:
     """Token ids (``array<int>``) of a text column, as the tokenizer with this
     JSON ``definition`` gives them without adding special tokens; special
     tokens that a text spells out become their ids.
 
-    NULL and empty texts give an empty array. Texts may have any length."""
+    NULL and empty texts give an empty array. Texts may have any length. Each
+    Python worker keeps about ``cache_bytes`` of words that it has seen."""
 
     @F.arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
+        vocabulary(definition).most = cache_bytes
         encoded = [vocabulary(definition).encode(strings(block)) for block in blocks(column)]
         pa.default_memory_pool().release_unused()  # the worker outlives this job
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
