@@ -18,8 +18,8 @@ from qualis.llm.components import connected
 from qualis.llm.jobs import documents, tokenizer_definition
 from qualis.session import checkpointed, new_work_dir
 
-#: Rows that the encoding stage hands to Python at once.
-BATCH = 1000
+#: Rows that the encoding stage hands to Python at once, and bytes of words that each worker keeps.
+BATCH, CACHE_BYTES = 1000, 24 << 20
 
 
 def place() -> list[Column]:
@@ -65,7 +65,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     # Texts may be long; workers and their executor keep less of them at once.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
     definition = tokenizer_definition("byte_bpe_50k.json")
-    ids = docs.select("doc_id", "lang", "source", bpe.encode("text", definition).alias("ids"))
+    ids = docs.select("doc_id", "lang", "source", bpe.encode("text", definition, CACHE_BYTES).alias("ids"))
     return ids.select("*", F.size("ids").alias("n_tokens"), F.sha2(bpe.decode("ids", definition), 256).alias("decoded_sha256"))
 
 
