@@ -28,7 +28,7 @@ from qualis.llm.text import WHITE_SPACE, blocks, look_up, strings
 from qualis.session import checkpointed
 
 #: Bytes of cached words and ids per Python worker.
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 80 << 20
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 
 
