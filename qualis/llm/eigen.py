@@ -34,14 +34,38 @@ def count_above(diagonal: np.ndarray, off: np.ndarray, shift: float) -> int:
     return count
 
 
+def between(a: np.ndarray, low: float, high: float, inside: int) -> np.ndarray:
+    """Unit eigenvectors, as columns, of the ``inside`` eigenvalues from ``low`` to ``high``.
+
+    The integral of complex shifted solves along a circle through both ends
+    projects a block of vectors onto them, and Rayleigh-Ritz separates them.
+    Raises an error if fewer converge."""
+    size = len(a)
+    block = np.random.default_rng(0).standard_normal((size, min(size, 2 * inside + 4)))
+    nodes, weights = np.polynomial.legendre.leggauss(NODES)
+    turns = np.exp(1j * np.pi * (nodes + 1) / 2)
+    centre, radius = (low + high) / 2, (high - low) / 2
+    for _ in range(STEPS):
+        basis = np.linalg.qr(block)[0]
+        ritz, turn = np.linalg.eigh(basis.T @ a @ basis)
+        block = basis @ turn
+        residual = a @ block - block * ritz
+        found = (ritz > low) & (ritz < high)
+        error = np.abs(residual[:, found]).max(initial=0)
+        if found.sum() == inside and error < 1e-15 * size**0.5:
+            return block[:, found]
+        # (z - a)^-1 x = (x + (z - a)^-1 (a x - r x)) / (z - r): so the solves' rounding errors shrink with the residual.
+        shifts = ((centre + radius * t, w * t * radius) for t, w in zip(turns, weights, strict=True))
+        block = sum(w / (z - ritz) * (block + np.linalg.solve(z * np.eye(size) - a, residual)) for z, w in shifts).real
+    raise ArithmeticError(f"{found.sum()} of {inside} eigenvectors found, with an error of {error:.1e}")
+
+
 def largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues, falling, and their unit eigenvectors as columns.
 
-    An interval that holds them is cut off in a wide gap, found by counting
-    eigenvalues. A contour around it filters a block of vectors: the integral of
-    the complex shifted solves projects onto the interval's eigenvectors, and
-    Rayleigh-Ritz separates them. Raises an error if fewer converge than the
-    inertia counts in the interval."""
+    Counting eigenvalues locates them up to a wide gap. They are divided at all
+    gaps of that width, and each part gets a contour of its own: one around
+    them all would be so large that it hardly tells both sides of the gap apart."""
     size = len(matrix)
     scale = np.abs(matrix).sum(axis=1).max() if size else 0.0
     count = min(count, size)
@@ -58,21 +82,11 @@ def largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
             low, high = (middle, high) if count_above(diagonal, off, middle) >= n else (low, middle)
         return low
 
-    values = [nth(n) for n in range(count, count + 6)]
-    widest = int(np.argmax(-np.diff(values)))
-    edge, top = (values[widest] + values[widest + 1]) / 2, 1.1
-    inside = count_above(diagonal, off, edge)
-    block = np.random.default_rng(0).standard_normal((size, min(size, 2 * inside + 4)))
-    nodes, weights = np.polynomial.legendre.leggauss(NODES)
-    turns = np.exp(1j * np.pi * (nodes + 1) / 2)
-    centre, radius = (edge + top) / 2, (top - edge) / 2
-    for _ in range(STEPS):
-        solved = (w * t * np.linalg.solve((centre + radius * t) * np.eye(size) - a, block) for t, w in zip(turns, weights, strict=True))
-        basis = np.linalg.qr(sum(solved).real)[0]
-        ritz, turn = np.linalg.eigh(basis.T @ a @ basis)
-        block = basis @ turn
-        found = np.flatnonzero(ritz > edge)[::-1]
-        rest = a @ block[:, found] - block[:, found] * ritz[found]
-        if len(found) == inside and np.abs(rest).max() < 1e-15 * size**0.5:
-            return ritz[found][:count] * scale, block[:, found][:, :count]
-    raise ArithmeticError(f"{len(found)} of {inside} eigenvectors found, with an error of {np.abs(rest).max(initial=0):.1e}")
+    values = [nth(n) for n in range(1, count + 6)]
+    while max(gaps := -np.diff(values[count - 1 :])) < 1e-6:  # many are equal
+        values += [nth(n) for n in range(len(values) + 1, 2 * len(values) + 1)]
+    last, gap = count + int(np.argmax(gaps)), max(gaps)
+    parts = np.split(np.array(values[:last]), np.flatnonzero(-np.diff(values[:last]) >= gap) + 1)
+    basis = np.linalg.qr(np.column_stack([between(a, part[-1] - gap / 2, part[0] + gap / 2, len(part)) for part in parts]))[0]
+    found, turn = np.linalg.eigh(basis.T @ a @ basis)
+    return found[::-1][:count] * scale, (basis @ turn)[:, ::-1][:, :count]

@@ -35,7 +35,7 @@ def test_a_difference_from_the_library_is_an_error():
         pieces.encode(["hello there, he said"], True, True)
 
 
-@pytest.mark.parametrize("matrix", [np.diag([5.0, 5, 5, 5, 5, 1, 1]), np.eye(1), np.zeros((3, 3)), np.diag([3.0, 0, 0]), np.cov(np.random.default_rng(1).normal(size=(70, 500)))])
+@pytest.mark.parametrize("matrix", [np.diag([5.0, 5, 5, 5, 5, 1, 1]), np.eye(1), np.zeros((3, 3)), np.diag([3.0, 0, 0]), np.cov(np.random.default_rng(1).normal(size=(70, 500))), np.diag([30.0, 9, *np.linspace(1.3, 0.6, 60)]), np.eye(40)])
 def test_largest_eigenvalues_match_a_full_decomposition(matrix):
     values, vectors = eigen.largest(matrix, 4)
     want = np.linalg.eigvalsh(matrix)[::-1][:4]
