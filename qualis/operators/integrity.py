@@ -4,7 +4,7 @@
   are split off before the anti-join (they can never match, and a flood of
   them would otherwise land in one join partition).
 * ``key_conflicts`` - per column, the keys whose rows disagree (two or more
-  different values, NULL counting as a value). One tally grouped by key.
+  different values, NULL counting as a value). One aggregate per key.
 * ``repeated_rows`` - exact whole-row repeats: how many distinct rows occur
   more than once and how many extra copies they add.
 """
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualis.functions.values import col
-from qualis.operators.tally import SLOT, sql_case, sql_str, tally
+from qualis.functions.values import col, groupable
+from qualis.operators.tally import sql_str
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -35,16 +35,22 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
 
 
 def key_conflicts(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
-    """Per column: keys whose rows hold two or more different values, and keys."""
+    """Per column: keys whose rows hold two or more different values, and keys.
+
+    A key's rows agree on a column if its least and greatest values are equal
+    and it is NULL in none or all of them, so each row is shuffled at most
+    once, not once per column."""
     columns = columns or [c for c in df.columns if c != key]
-    t = tally(df.where(col(key).isNotNull()), [col(c) for c in columns], by=[col(key)])
-    per_key = t.df.groupBy(SLOT, *t.by).agg(F.count(F.lit(1)).alias("variants"))
-    per_slot = per_key.groupBy(SLOT).agg(
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"), F.count(F.lit(1)).alias("keys")
-    )
-    return per_slot.selectExpr(
-        f"{sql_case(SLOT, {i: sql_str(c) for i, c in enumerate(columns)})} AS column", "conflicting_keys", "keys"
-    )
+    types = {f.name.lower(): f.dataType for f in df.schema.fields}
+    values = [groupable(col(c), types[c.lower()]).alias(f"v{i}") for i, c in enumerate(columns)]
+    rows = df.where(col(key).isNotNull()).select(col(key).alias("k"), *values)
+    bounds = [f"{f}(v{i}) AS {f}{i}" for i in range(len(columns)) for f in ("min", "max", "count")]
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), *map(F.expr, bounds))
+    differ = [f"count_if(min{i} <> max{i} OR count{i} BETWEEN 1 AND n - 1)" for i in range(len(columns))]
+    totals = per_key.agg(F.expr(f"array({', '.join(differ)})").alias("differ"), F.count(F.lit(1)).alias("keys"))
+    names = F.expr(f"array({', '.join(map(sql_str, columns))})")
+    each = totals.where("keys > 0").select("keys", F.posexplode(names).alias("at", "column"), "differ")
+    return each.selectExpr("column", "differ[at] AS conflicting_keys", "keys")
 
 
 def repeated_rows(df: DataFrame, source_name: str | None = None) -> DataFrame:

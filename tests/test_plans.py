@@ -3,7 +3,7 @@
 import re
 
 from qualis.functions.rules import RuleRow
-from qualis.operators import metrics, profile, violations
+from qualis.operators import integrity, metrics, profile, violations
 from tests.conftest import tables
 from tests.edge import edge_use_case
 
@@ -72,3 +72,14 @@ def test_scope_predicate_reaches_the_scan(spark):
     inv = violations.invalid_values(d.scoped("CONTACT"), d.use_case("CONTACT"))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan_of(inv)).group(1)
     assert "GreaterThanOrEqual(extracted_at" in pushed
+
+
+def test_key_conflicts_shuffle_rows_not_single_values(spark):
+    df = spark.read.parquet(f"{tables()}/contacts.parquet")
+    before_shuffle = plan_of(integrity.key_conflicts(df, "contact_id")).split("Exchange")[-1]
+    assert "Generate" not in before_shuffle and "Expand" not in before_shuffle
+
+
+def test_values_are_counted_without_an_array_per_row(spark):
+    df = spark.read.parquet(f"{tables()}/contacts.parquet")
+    assert "Generate" not in plan_of(profile.profile_tally(df).df)
