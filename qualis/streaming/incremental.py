@@ -11,6 +11,8 @@ and the run resumes after the last committed batch.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis.functions.rules import UseCase
 from qualis.functions.values import col
 from qualis.operators import metrics
-from qualis.operators.tally import COUNT, Tally, slot_stats, tally
+from qualis.operators.tally import COUNT, slot_stats, tally
 
 
 def _version(state: str, k: int) -> str:
@@ -49,7 +51,7 @@ def incremental_scorecard(
             previous = spark.read.parquet(_version(state, batch_id - 1))
         merged = merge_tallies(previous, bt.df)
         merged.write.mode("overwrite").parquet(_version(state, batch_id))
-        stored = Tally(spark.read.parquet(_version(state, batch_id)), bt.by, bt.dtypes, bt.n_rules)
+        stored = replace(bt, df=spark.read.parquet(_version(state, batch_id)))
         m = metrics.Measured(use_case, stored, slot_stats(stored, range_slots=[]), columns)
         metrics.quality_summary(m).select(*metrics.SUMMARY_COLUMNS).write.mode("overwrite").parquet(out)
 

@@ -19,6 +19,8 @@ batch after a failure writes the same result again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis.functions.rules import UseCase
 from qualis.functions.values import col
 from qualis.operators import metrics, profile, violations
-from qualis.operators.tally import Tally, slot_stats, tally
+from qualis.operators.tally import slot_stats, tally
 from qualis.session import checkpointed
 
 
@@ -45,7 +47,7 @@ def scorecard_stream(
     t = tally(stream, [col(c) for c in columns], rules=[F.expr(r.expression) for r in use_case.rules])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bt = Tally(batch, t.by, t.dtypes, t.n_rules)
+        bt = replace(t, df=batch)
         m = metrics.Measured(use_case, bt, slot_stats(bt, range_slots=[]), columns)
         metrics.quality_summary(m).select(*metrics.SUMMARY_COLUMNS).write.mode("overwrite").parquet(out)
 
@@ -75,7 +77,7 @@ def profile_stream(
     t = profile.profile_tally(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bt = Tally(batch, t.by, t.dtypes, t.n_rules)
+        bt = replace(t, df=batch)
         profile.profile_from_tally(bt, schema, source_name).select(*profile.PROFILE_COLUMNS).write.mode(
             "overwrite"
         ).parquet(out)
