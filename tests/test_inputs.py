@@ -4,6 +4,7 @@ import io
 import logging
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def test_analysis_errors_stay_as_they_are_after_validation(spark):
         spark.range(1).select("unknown").collect()
 
 
-def test_workbook_cells_without_references_and_blank_rows():
+def odd_workbook() -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     data = io.BytesIO()
@@ -54,7 +55,17 @@ def test_workbook_cells_without_references_and_blank_rows():
         z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData><row><c><v>1</v></c><c><v>2</v></c></row><row/><row><c/><c><v>3</v></c></row></sheetData></worksheet>')
-    assert list(workbook.first_sheet_cells(data.getvalue())) == [(1, 1, "1"), (1, 2, "2"), (2, 0, None), (3, 2, "3")]
+    return data.getvalue()
+
+
+def test_workbook_cells_without_references_and_blank_rows():
+    assert list(workbook.first_sheet_cells(odd_workbook())) == [(1, 1, "1"), (1, 2, "2"), (2, 0, None), (3, 2, "3")]
+
+
+def test_many_workbooks_are_decoded_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(workbook, "CELLS", 3, raising=False)
+    batch = pd.DataFrame({"path": ["a", "b"], "content": [odd_workbook()] * 2})
+    assert [list(part["file_path"]) for part in workbook._decode([batch])] == [["a"] * 3, ["a"], ["b"] * 3, ["b"]]
 
 
 def test_file_names_with_spaces_and_quoted_commas(spark, scratch):
