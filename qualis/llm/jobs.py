@@ -133,12 +133,12 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sentencepiece ids of every document, begin and end ids included, and the text decoded from them."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    ids = documents(spark, root).select("doc_id", piece_bpe.encode("text", model).alias("ids"))
-    return ids.select(
+    found = documents(spark, root).select("doc_id", piece_bpe.round_trip("text", model).alias("found")).select("doc_id", "found.*")
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(piece_bpe.as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(piece_bpe.decode("ids", model), 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,19 +2,22 @@
 
 Every word is merged with an agenda: a queue of its adjacent pairs of symbols
 that stand in the vocabulary, best score first and leftmost first among equals.
-Merging a pair puts the two new pairs beside it on the agenda, so the time for
-a word grows hardly faster than its length. Words that an Arrow batch brings
-for the first time are also encoded by the sentencepiece library, and a
-difference raises an error. Words seen before come from a cache of bounded size.
+Merging a pair puts the two new pairs beside it on the agenda. Words of usual
+length take their merges side by side, one each at a time, in numpy arrays; long
+ones have a heap each, so that their time grows hardly faster than their length.
+Words that an Arrow batch brings for the first time are also encoded by the
+sentencepiece library, and a difference raises an error. Words seen before come
+from a cache of bounded size.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from operator import add
+from itertools import compress
+from operator import add, not_
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +38,12 @@ CUTS = (re.compile(r" *(?:[^\W\d_]+|(?:[\d_]|[^\w ])+)| +"), re.compile(r" *[^ ]
 BEGIN, END = "< ", "> "
 #: Words of more characters have their agenda in a heap.
 LONG = 48
+#: Words that are merged side by side.
+TOGETHER = 2048
 #: The place in the order of merges of pairs that are no piece.
 NEVER = 1 << 30
+#: Stands beside a word's first and last character: one more than the last code point.
+NOTHING = 0x110000
 #: Bytes of cached words and ids per Python worker.
 CACHE_BYTES = 96 << 20
 
@@ -57,6 +64,13 @@ class Pieces:
         # Equal scores share a place in the order of merges.
         places = np.unique(-np.array(self.library.get_score(ordinary)), return_inverse=True)[1].tolist()
         self.order = dict(zip(self.piece, places, strict=True))
+        # Symbols have their piece's id, single characters without a piece a number behind all ids.
+        self.size = len(numbers)
+        self.single = np.arange(self.size, self.size + NOTHING + 1)
+        for piece, i in self.piece.items():
+            if len(piece) == 1:
+                self.single[ord(piece)] = i
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)])
         text = {i: piece.encode() for piece, i in self.piece.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = pa.array([text.get(i, b"") for i in numbers], pa.large_binary())
         cuts = [cut.findall for cut in CUTS if all(map(cut.fullmatch, self.piece))]
@@ -66,25 +80,79 @@ class Pieces:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def symbol(self, text: str) -> int | None:
+        """The number of a piece or single character; None for other text."""
+        return self.piece.get(text, int(self.single[ord(text)]) if len(text) == 1 else None)
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """Every pair of symbols that makes a piece, in order; its piece and place in the order of merges."""
+        found = [
+            (left << 32 | right, self.piece[piece], place)
+            for piece, place in self.order.items()
+            for cut in range(1, len(piece))
+            if (left := self.symbol(piece[:cut])) is not None and (right := self.symbol(piece[cut:])) is not None
+        ]
+        return np.array([*sorted(found), (np.iinfo(np.int64).max, 0, NEVER)], np.int64).T.copy()
+
+    def look_up_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that each pair of symbols makes and its place in the order of merges."""
+        pairs, joined, places = self.pairs
+        wanted = left << 32 | right
+        at = np.searchsorted(pairs, wanted)
+        return joined[at], np.where(pairs[at] == wanted, places[at], NEVER)
+
+    def merge_together(self, words: list[str]) -> list[bytes]:
+        """Ids of words of similar length, as little-endian 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # A row per word, with nothing before its first and after its last character.
+        width = int(lengths.max()) + 2
+        columns = np.arange(width)
+        filled = ((columns > 0) & (columns <= lengths[:, None])).ravel()
+        symbols = np.full(len(filled), self.single[NOTHING])
+        symbols[filled] = self.single[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        following, previous = np.arange(1, len(filled) + 1), np.arange(-1, len(filled) - 1)
+        joined, places = self.look_up_pairs(symbols, np.append(symbols[1:], symbols[0]))
+        rows = np.arange(len(words))
+        while len(rows):
+            best = rows * width + places.reshape(-1, width)[rows].argmin(axis=1)
+            going_on = places[best] < NEVER
+            rows, best = rows[going_on], best[going_on]
+            gone = following[best]
+            after = following[best] = following[gone]
+            previous[after] = best
+            symbols[best] = joined[best]
+            filled[gone], places[gone] = False, NEVER
+            changed = np.concatenate([previous[best], best])
+            joined[changed], places[changed] = self.look_up_pairs(symbols[changed], symbols[following[changed]])
+        ids, counts = symbols[filled], np.zeros(len(filled), np.int64)
+        counts[filled] = 1
+        unknown = ids >= self.size
+        if unknown.any():
+            characters = list(map(chr, (ids[unknown] - self.size).tolist()))
+            sizes = np.ones(len(ids), np.int64)
+            sizes[unknown] = [len(c.encode()) for c in characters]
+            counts[filled] = sizes
+            ids = np.repeat(ids, sizes)
+            ids[np.repeat(unknown, sizes)] = self.byte_ids[np.frombuffer("".join(characters).encode(), np.uint8)]
+        data, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(counts.reshape(-1, width).sum(axis=1))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def merged(self, words: list[str]) -> list[bytes]:
+        """Ids of words of any length, as little-endian 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order, ids = np.argsort(lengths, kind="stable").tolist(), [b""] * len(words)
+        usual = int((lengths <= LONG).sum())
+        for start in range(0, usual, TOGETHER):
+            some = order[start : min(start + TOGETHER, usual)]
+            for i, encoded in zip(some, self.merge_together([words[i] for i in some]), strict=True):
+                ids[i] = encoded
+        for i in order[usual:]:
+            ids[i] = self.word_ids(words[i])
+        return ids
+
     def merge(self, word: str) -> list[str]:
-        """The symbols that a word consists of after all merges."""
-        if len(word) > LONG:
-            return self.merge_long(word)
-        order, symbols = self.order.get, list(word)
-        # The place of each adjacent pair in the order of merges.
-        agenda = [order(pair, NEVER) for pair in map(add, symbols, word[1:])]
-        while agenda and (best := min(agenda)) < NEVER:
-            i = agenda.index(best)
-            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i:
-                agenda[i - 1] = order(symbols[i - 1] + merged, NEVER)
-            if i < len(agenda):
-                agenda[i] = order(merged + symbols[i + 1], NEVER)
-        return symbols
-
-    def merge_long(self, word: str) -> list[str]:
-        """The same with a heap as the agenda, in time that grows hardly faster than the word."""
+        """The symbols that a word consists of after all merges, in time that grows hardly faster than the word."""
         order, size, symbols = self.order.get, len(word), list(word)
         # Per symbol, by its first character: the place of its pair with the next
         # symbol, and where the symbols beside it start.
@@ -121,16 +189,17 @@ class Pieces:
         """Compare words' ids with those that the library gives for all of them
         in one text. Words without a space before them follow a sign that no
         piece joins with them; those of spaces alone have a text each."""
-        texts, ours = ["-"], [sign := self.word_ids(" -")]
-        leads = {"": b"", " -": sign, " a": self.word_ids(" a")}
-        for word, encoded in zip(words, ids, strict=True):
+        sign, letter = self.merged([" -", " a"])
+        # Most words have a space before them only, and can follow each other as they are.
+        usual = [word[0] == " " != word[-1] for word in words]
+        texts, ours = ["-" + "".join(compress(words, usual))], [sign + b"".join(compress(ids, usual))]
+        for word, encoded in compress(zip(words, ids, strict=True), map(not_, usual)):
             if word.isspace() and word[0] == " ":
                 texts.append("-" + word)
                 ours.append(sign + encoded)
             else:
-                lead = "" if word[0] == " " else " -" if word[0].isalpha() else " a"
-                texts[0] += lead + word
-                ours[0] += leads[lead] + encoded
+                texts[0] += (" -" if word[0].isalpha() else " a") + word
+                ours[0] += (sign if word[0].isalpha() else letter) + encoded
         for text, encoded, theirs in zip(texts, ours, self.library.encode(texts, num_threads=1), strict=True):
             if array("i", theirs).tobytes() != encoded:
                 raise ValueError(f"the sentencepiece library gives other ids for a word of {text!r}")
@@ -142,7 +211,7 @@ class Pieces:
             self.held = 0
         found = list(map(self.known.get, words))
         new = [word for word, ids in zip(words, found, strict=True) if ids is None]
-        encoded = list(map(self.word_ids, new))
+        encoded = self.merged(new)
         for i in range(0, len(new), 1000):
             self.check(new[i : i + 1000], encoded[i : i + 1000])
         self.known.update(zip(new, encoded, strict=True))
@@ -199,7 +268,29 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return text(ids)
 
 
+def packed(ids: pa.Array) -> pa.Array:
+    return pa.array([None if x is None or x.values is None else x.values.to_numpy().astype("<i4").tobytes() for x in ids], pa.binary())
+
+
 @F.arrow_udf(BinaryType())
 def as_bytes(ids: pa.Array) -> pa.Array:
     """Token ids as little-endian 32-bit integers, one after the other."""
-    return pa.array([None if x is None or x.values is None else x.values.to_numpy().astype("<i4").tobytes() for x in ids], pa.binary())
+    return packed(ids)
+
+
+def round_trip(text: Column | str, model: bytes, begin: bool = True, end: bool = True) -> Column:
+    """What ``as_bytes`` and ``decode`` give for the ids of ``encode``: a struct
+    of ``ids`` and ``text``. Each text is encoded once, however many expressions
+    use the struct; Spark would encode it anew for each use of its ids."""
+
+    @F.arrow_udf("ids binary, text string")
+    def encoded_and_decoded(column: pa.Array) -> pa.Array:
+        pieces, found = vocabulary(model), [pa.array([], pa.struct({"ids": pa.binary(), "text": pa.string()}))]
+        for block in blocks(column):
+            ids = pieces.encode(strings(block), begin, end)
+            texts = [text for i in range(0, len(ids), 64) for text in pieces.decode(ids.slice(i, 64))]
+            found.append(pa.StructArray.from_arrays([packed(ids), pa.array(texts, pa.string())], ["ids", "text"]))
+        pa.default_memory_pool().release_unused()  # the worker outlives this job
+        return pa.concat_arrays(found)
+
+    return encoded_and_decoded(text)

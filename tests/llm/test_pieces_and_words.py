@@ -2,14 +2,16 @@
 
 import os
 import random
+import re
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from qualis.llm import eigen, piece_bpe, spelling, whitening
+from qualis.llm import eigen, jobs, piece_bpe, spelling, whitening
 
 CHARACTERS = list("ab 'sTX\n\t\r.,;é́中\x1c\x85​　0½<|>▁_-") + ["</s>", "<0x0A>", "();\r", "    ", "don't"]
 
@@ -28,6 +30,28 @@ def test_pieces_match_the_library_and_decode_like_it(spark):
         assert bytes(row.data) == np.array(row.ids, "<i4").tobytes()
 
 
+def test_documents_are_encoded_once_for_ids_and_decoded_text(spark, scratch):
+    texts = [None, "", "a text", "中 text  twice", "▁"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.piece_encoded_documents(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ArrowEvalPython \[(.*?)\], \[", plan)[0].count("(text#") == 1 == plan.count("ArrowEvalPython")
+    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    for row in found.collect():
+        ids = library.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
+        digests = (sha256(part).hexdigest() for part in (np.array(ids, "<i4").tobytes(), library.decode(ids).encode()))
+        assert row == (row.doc_id, len(ids), *digests)
+
+
+def test_words_of_usual_length_are_merged_side_by_side(monkeypatch):
+    rng = random.Random(6)
+    words = {"".join(rng.choices("aehinorstéж中😀\x00" + "e" * 9, k=rng.randint(1, piece_bpe.LONG - 1))) for _ in range(20_000)}
+    pieces = piece_bpe.Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    monkeypatch.delattr(piece_bpe.Pieces, "merge")
+    texts = [*words, " ".join(words)]
+    assert pieces.encode(texts, True, True).to_pylist() == pieces.library.encode(texts, add_bos=True, add_eos=True)
+
+
 def test_a_difference_from_the_library_is_an_error():
     pieces = piece_bpe.Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
     del pieces.order["he"]
