@@ -31,6 +31,7 @@ from qualis.functions.values import col
 from qualis.operators import metrics, profile, violations
 from qualis.operators.tally import slot_stats, tally
 from qualis.session import checkpointed
+from qualis.streaming.running import arrival_tally, running_stats, start
 
 
 def _start(agg: DataFrame, on_batch, checkpoint: str, available_now: bool, mode: str = "complete") -> StreamingQuery:
@@ -74,12 +75,11 @@ def profile_stream(
     stream: DataFrame, schema: T.StructType, source_name: str, checkpoint: str, out: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps the column profile of everything ``stream`` delivered current in ``out``."""
-    t = profile.profile_tally(stream)
+    t = arrival_tally(stream, profile.profile_values(stream), [])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bt = replace(t, df=batch)
-        profile.profile_from_tally(bt, schema, source_name).select(*profile.PROFILE_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(out)
+        stats = running_stats(t, batch, batch_id, f"{checkpoint}/statistics")
+        rows = profile.profile_from_stats(stats, schema, source_name, [])
+        rows.select(*profile.PROFILE_COLUMNS).write.mode("overwrite").parquet(out)
 
-    return _start(t.df, write, checkpoint, available_now)
+    return start(t.df, write, checkpoint, available_now)
