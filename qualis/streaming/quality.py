@@ -19,8 +19,6 @@ batch after a failure writes the same result again.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis.functions.rules import UseCase
 from qualis.functions.values import col
 from qualis.operators import metrics, profile, violations
-from qualis.operators.tally import slot_stats, tally
 from qualis.session import checkpointed
 from qualis.streaming.running import arrival_tally, running_stats, start
 
@@ -41,18 +38,24 @@ def _start(agg: DataFrame, on_batch, checkpoint: str, available_now: bool, mode:
 
 
 def scorecard_stream(
-    stream: DataFrame, use_case: UseCase, checkpoint: str, out: str, available_now: bool = True
+    stream: DataFrame,
+    use_case: UseCase,
+    checkpoint: str,
+    out: str,
+    available_now: bool = True,
+    state: str | None = None,
+    every: str = "1 minute",
 ) -> StreamingQuery:
-    """Keeps the quality scorecard of ``use_case`` over ``stream`` current in ``out``."""
+    """Keeps the quality scorecard of ``use_case`` over ``stream`` current in
+    ``out``, and its statistics per batch in ``state`` (by default beside the checkpoint's own files)."""
     columns = use_case.columns
-    t = tally(stream, [col(c) for c in columns], rules=[F.expr(r.expression) for r in use_case.rules])
+    t = arrival_tally(stream, [col(c) for c in columns], [F.expr(r.expression) for r in use_case.rules])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bt = replace(t, df=batch)
-        m = metrics.Measured(use_case, bt, slot_stats(bt, range_slots=[]), columns)
+        m = metrics.Measured(use_case, t, running_stats(t, batch, batch_id, state or f"{checkpoint}/statistics"), columns)
         metrics.quality_summary(m).select(*metrics.SUMMARY_COLUMNS).write.mode("overwrite").parquet(out)
 
-    return _start(t.df, write, checkpoint, available_now)
+    return start(t.df, write, checkpoint, available_now, every)
 
 
 def invalid_values_stream(

@@ -2,8 +2,10 @@
 
 import pytest
 
-from qualis.operators import profile
+from qualis.functions.rules import RuleRow
+from qualis.operators import metrics, profile
 from qualis.streaming import quality, running
+from tests.edge import edge_use_case
 
 # Values new, repeated within a batch, repeated once and more often in later batches, and missing.
 BATCHES = [
@@ -12,6 +14,9 @@ BATCHES = [
     [(9, "a", 2.0), (10, "c", 7.5), (11, "c", -3.0), (12, None, None), (13, "e", 2.0)],
 ]
 SCHEMA = "id long, name string, amount double"
+USE_CASE = edge_use_case(
+    [RuleRow("1", "id", "1", "", ""), RuleRow("2", "name", "1", "name <> 'b'", ""), RuleRow("3", "amount", "1", "amount >= 0", "")]
+)
 
 
 @pytest.fixture()
@@ -31,6 +36,16 @@ def same(got, expected):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_running_scorecard_equals_one_over_all_rows(spark, scratch, arriving):
+    ck, out = f"{scratch}/ck", f"{scratch}/out"
+
+    def start(stream):
+        return quality.scorecard_stream(stream, USE_CASE, ck, out)
+
+    whole = metrics.quality_summary(metrics.measure(arriving(start), USE_CASE)).select(*metrics.SUMMARY_COLUMNS)
+    same(spark.read.parquet(out), whole)
+
+
 def test_running_profile_equals_one_over_all_rows(spark, scratch, arriving):
     rows = arriving(lambda stream: quality.profile_stream(stream, stream.schema, "in", f"{scratch}/ck", f"{scratch}/out"))
     same(spark.read.parquet(f"{scratch}/out"), profile.column_profile(rows, "in").select(*profile.PROFILE_COLUMNS))
