@@ -1,25 +1,24 @@
 """Quality measurements kept current over a stream of records.
 
-The same plans as the batch jobs run as Structured Streaming queries:
-
-* ``scorecard_stream`` - the use case's value tally (one grouping set per
-  column plus the rule-outcome vector) is a streaming aggregation whose state
-  lives in the checkpointed state store. Each trigger folds the whole tally
-  into the scorecard, so unique and distinct counts cover every row received,
-  late rows included, and a restart resumes from the last committed batch
-  without counting a row twice.
+The same measurements as in the batch jobs run as Structured Streaming queries:
+
+* ``scorecard_stream`` - the count of every value lives in the checkpointed
+  state store. Each trigger changes the scorecard by the values that its batch
+  brings, so unique and distinct counts cover every row received, late rows
+  included, and a restart resumes from the last committed batch without
+  counting a row twice.
 * ``invalid_values_stream`` - counts per (rule, value) of the scoped rows that
-  break a rule, kept in state; each trigger writes the full list and the
-  top-k list.
+  break a rule, kept in state; each trigger writes the counts that changed.
+  ``invalid_list`` and ``top_invalid_list`` read the current lists.
 * ``profile_stream`` - the column profile of everything received.
 
-Results are rewritten per trigger (``mode('overwrite')``), so replaying a
-batch after a failure writes the same result again.
+Each trigger rewrites its results or its own folder, so replaying a batch
+after a failure writes the same result again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,16 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis.functions.rules import UseCase
 from qualis.functions.values import col
 from qualis.operators import metrics, profile, violations
-from qualis.session import checkpointed
 from qualis.streaming.running import arrival_tally, running_stats, start
 
 
-def _start(agg: DataFrame, on_batch, checkpoint: str, available_now: bool, mode: str = "complete") -> StreamingQuery:
-    writer = agg.writeStream.outputMode(mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def scorecard_stream(
     stream: DataFrame,
     use_case: UseCase,
@@ -61,17 +53,36 @@ def scorecard_stream(
 def invalid_values_stream(
     stream: DataFrame, use_case: UseCase, checkpoint: str, out: str, k: int = 50, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps the full (``out``/full) and top-k (``out``/top) invalid-value lists
-    of ``use_case`` current; the scope predicate applies to each arriving row."""
+    """Keeps the invalid values of ``use_case`` current; the scope predicate
+    applies to each arriving row. Each batch writes the counts it changed
+    (``out``/full) and the ``k`` largest of them per rule (``out``/top)."""
     scoped = stream if use_case.scope is None else stream.where(F.expr(use_case.scope))
     counts = violations.invalid_counts(scoped, use_case.rules)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        labelled = checkpointed(violations.label_counts(batch, use_case))
-        labelled.select(*violations.INVALID_COLUMNS).write.mode("overwrite").parquet(f"{out}/full")
-        violations.top_values(labelled, k).select(*violations.INVALID_COLUMNS).write.mode("overwrite").parquet(f"{out}/top")
+        changed = f"{out}/full/batch={batch_id}"
+        violations.label_counts(batch, use_case).write.mode("overwrite").parquet(changed)
+        top = violations.top_values(batch.sparkSession.read.parquet(changed), k)
+        top.write.mode("overwrite").parquet(f"{out}/top/batch={batch_id}")
+
+    return start(counts, write, checkpoint, available_now)
+
+
+def _latest(spark: SparkSession, changes: str) -> DataFrame:
+    """The current count of every value: counts only rise, so it is the largest."""
+    written = spark.read.parquet(changes).drop("batch")
+    return written.groupBy(*[c for c in written.columns if c != "count"]).agg(F.max("count").alias("count"))
+
+
+def invalid_list(spark: SparkSession, out: str) -> DataFrame:
+    """Every invalid value that an ``invalid_values_stream`` has counted so far."""
+    return _latest(spark, f"{out}/full").select(*violations.INVALID_COLUMNS)
+
 
-    return _start(counts, write, checkpoint, available_now)
+def top_invalid_list(spark: SparkSession, out: str, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent invalid values per rule. As counts only rise, each
+    was among the ``k`` largest of the batch that changed it last."""
+    return violations.top_values(_latest(spark, f"{out}/top"), k).select(*violations.INVALID_COLUMNS)
 
 
 def profile_stream(

@@ -3,7 +3,7 @@
 import pytest
 
 from qualis.functions.rules import RuleRow
-from qualis.operators import metrics, profile
+from qualis.operators import metrics, profile, violations
 from qualis.streaming import quality, running
 from tests.edge import edge_use_case
 
@@ -51,6 +51,15 @@ def test_running_profile_equals_one_over_all_rows(spark, scratch, arriving):
     same(spark.read.parquet(f"{scratch}/out"), profile.column_profile(rows, "in").select(*profile.PROFILE_COLUMNS))
 
 
+def test_invalid_values_are_written_when_they_change(spark, scratch, arriving):
+    out = f"{scratch}/out"
+    rows = arriving(lambda stream: quality.invalid_values_stream(stream, USE_CASE, f"{scratch}/ck", out, k=1))
+    expected = violations.invalid_values(rows, USE_CASE)
+    same(quality.invalid_list(spark, out), expected.select(*violations.INVALID_COLUMNS))
+    same(quality.top_invalid_list(spark, out, k=1), violations.top_values(expected, 1).select(*violations.INVALID_COLUMNS))
+    assert [r["value"] for r in spark.read.parquet(f"{out}/full/batch=2").collect()] == ["-3.0"]
+
+
 def test_trigger_gets_only_values_of_its_batch(scratch, arriving):
     names = []
 
