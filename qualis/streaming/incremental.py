@@ -1,60 +1,24 @@
-"""Incremental quality run: daily extracts merged into a stored tally.
+"""Incremental quality run: daily extracts merged into stored statistics.
 
-Each micro-batch of new extract files is tallied on its own, then merged with
-the stored tally of the previous batch (counts summed per grouping set and
-value) and written as the next version. The scorecard is recomputed from the
-merged tally, so unique and distinct counts cover all batches. Version ``k``
-is always derived from version ``k - 1``; when Structured Streaming replays a
-batch after a restart, it rewrites the same version, so no batch counts twice
-and the run resumes after the last committed batch.
+Each micro-batch of new extract files changes the statistics stored by the
+batch before it and is written as the next version; the scorecard follows from
+these, so unique and distinct counts cover all batches. When Structured
+Streaming replays a batch after a restart, it rewrites the same version, so no
+batch counts twice and the run resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from qualis.functions.rules import UseCase
-from qualis.functions.values import col
-from qualis.operators import metrics
-from qualis.operators.tally import COUNT, slot_stats, tally
-
-
-def _version(state: str, k: int) -> str:
-    return f"{state}/v={k}"
-
-
-def merge_tallies(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Sums the counts of two tallies per (slot, value)."""
-    if previous is None:
-        return batch
-    keys = [c for c in batch.columns if c != COUNT]
-    return previous.unionByName(batch).groupBy(*keys).agg(F.sum(COUNT).alias(COUNT))
+from qualis.streaming.quality import scorecard_stream
 
 
 def incremental_scorecard(
     stream: DataFrame, use_case: UseCase, checkpoint: str, state: str, out: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Processes each new batch of ``stream`` once, keeping the tally under
+    """Processes each new batch of ``stream`` once, keeping the statistics under
     ``state`` and the current scorecard in ``out``."""
-    columns = use_case.columns
-    rules = [F.expr(r.expression) for r in use_case.rules]
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bt = tally(batch, [col(c) for c in columns], rules=rules)
-        previous = None
-        if batch_id > 0:
-            previous = spark.read.parquet(_version(state, batch_id - 1))
-        merged = merge_tallies(previous, bt.df)
-        merged.write.mode("overwrite").parquet(_version(state, batch_id))
-        stored = replace(bt, df=spark.read.parquet(_version(state, batch_id)))
-        m = metrics.Measured(use_case, stored, slot_stats(stored, range_slots=[]), columns)
-        metrics.quality_summary(m).select(*metrics.SUMMARY_COLUMNS).write.mode("overwrite").parquet(out)
-
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
-    return writer.start()
+    return scorecard_stream(stream, use_case, checkpoint, out, available_now, state=state, every="1 hour")

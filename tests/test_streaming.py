@@ -4,7 +4,7 @@ import pytest
 
 from qualis.functions.rules import RuleRow
 from qualis.operators import metrics, profile, violations
-from qualis.streaming import quality, running
+from qualis.streaming import incremental, quality, running
 from tests.edge import edge_use_case
 
 # Values new, repeated within a batch, repeated once and more often in later batches, and missing.
@@ -36,10 +36,13 @@ def same(got, expected):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
-def test_running_scorecard_equals_one_over_all_rows(spark, scratch, arriving):
-    ck, out = f"{scratch}/ck", f"{scratch}/out"
+@pytest.mark.parametrize("stored", [False, True])
+def test_running_scorecard_equals_one_over_all_rows(spark, scratch, arriving, stored):
+    ck, state, out = (f"{scratch}/{name}" for name in ("ck", "state", "out"))
 
     def start(stream):
+        if stored:
+            return incremental.incremental_scorecard(stream, USE_CASE, ck, state, out)
         return quality.scorecard_stream(stream, USE_CASE, ck, out)
 
     whole = metrics.quality_summary(metrics.measure(arriving(start), USE_CASE)).select(*metrics.SUMMARY_COLUMNS)
