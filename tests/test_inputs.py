@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from qualis.operators.integrity import repeated_rows
 from qualis.operators.validation import _expected_errors
+from qualis.plans.workbooks import workbook_folder_profile
 from qualis.sources import landing, workbook
 from qualis.sources.catalog import bind_tables
 from qualis.sources.config import read_rules_csv
@@ -47,14 +48,17 @@ def test_analysis_errors_stay_as_they_are_after_validation(spark):
         spark.range(1).select("unknown").collect()
 
 
-def odd_workbook() -> bytes:
+ODD_ROWS = "<row><c><v>1</v></c><c><v>2</v></c></row><row/><row><c/><c><v>3</v></c></row>"
+
+
+def odd_workbook(rows: str = ODD_ROWS) -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData><row><c><v>1</v></c><c><v>2</v></c></row><row/><row><c/><c><v>3</v></c></row></sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>')
     return data.getvalue()
 
 
@@ -62,6 +66,19 @@ def test_workbook_cells_without_references_and_blank_rows():
     assert list(workbook.first_sheet_cells(odd_workbook())) == [(1, 1, "1"), (1, 2, "2"), (2, 0, None), (3, 2, "3")]
 
 
+def test_a_profile_decodes_each_workbook_once(spark, scratch):
+    nameless = '<row><c r="B1"><v>7</v></c></row><row><c r="A2"><v>8</v></c><c r="C2"><v>9</v></c></row>'
+    for name, data in (("a", odd_workbook()), ("b", odd_workbook(nameless))):
+        with open(f"{scratch}/{name}.xlsx", "wb") as f:
+            f.write(data)
+    profile = workbook_folder_profile(spark, scratch)
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert sorted(map(tuple, profile.collect())) == [
+        ("a", 1, "1", 2, 0, "double", None, None), ("a", 2, "2", 1, 1, "bigint", 3.0, 3.0),
+        ("b", 1, None, 0, 1, "bigint", 8.0, 8.0), ("b", 2, "7", 1, 0, "double", None, None),
+    ]
+
+
 def test_many_workbooks_are_decoded_in_bounded_parts(monkeypatch):
     monkeypatch.setattr(workbook, "CELLS", 3, raising=False)
     batch = pd.DataFrame({"path": ["a", "b"], "content": [odd_workbook()] * 2})
